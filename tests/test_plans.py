@@ -7,9 +7,18 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def full_plan(spark, df) -> str:
+    old = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        return df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", old)
+
+
 def test_ingest_pushes_name_filter_and_prunes_columns(spark, small):
-    p = plan(jobs.ingest_movie_files(spark, small))
-    assert "PushedFilters: [IsNotNull(file_name), StringStartsWith(file_name,mv_)" in p
+    p = full_plan(spark, jobs.ingest_movie_files(spark, small))
+    assert "PushedFilters: [IsNotNull(file_name), StringStartsWith(file_name,mv_), StringEndsWith(file_name,.txt)" in p
     assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
 
 
