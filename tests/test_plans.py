@@ -18,7 +18,8 @@ def full_plan(spark, df) -> str:
 
 def test_ingest_pushes_name_filter_and_prunes_columns(spark, small):
     p = full_plan(spark, jobs.ingest_movie_files(spark, small))
-    assert "PushedFilters: [IsNotNull(file_name), StringStartsWith(file_name,mv_), StringEndsWith(file_name,.txt)" in p
+    for pushed in ("StringStartsWith(file_name,mv_)", "StringEndsWith(file_name,.txt)", "Not(StringContains(line,:))"):
+        assert pushed in p
     assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
 
 
