@@ -11,9 +11,12 @@ from ratingflow.functions.text import (
     decimal_text,
     has_colon,
     header_id,
+    is_ascii_int,
     is_blank,
     is_movie_file,
+    is_number,
     movie_id_from_file_name,
+    movie_id_of_movie_file,
     number,
     strip_cr,
     strip_ws,
@@ -27,9 +30,12 @@ __all__ = [
     "fail_unless",
     "has_colon",
     "header_id",
+    "is_ascii_int",
     "is_blank",
     "is_movie_file",
+    "is_number",
     "movie_id_from_file_name",
+    "movie_id_of_movie_file",
     "number",
     "strip_cr",
     "strip_ws",

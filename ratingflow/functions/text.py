@@ -57,9 +57,29 @@ def number(c) -> Column:
 
 
 def strict_date(c) -> Column:
-    """A real calendar date written yyyy-mm-dd, else NULL."""
+    """A real calendar date written yyyy-mm-dd, else NULL.
+
+    The shape (ten characters, dashes at the fifth and eighth, digits
+    around them) is checked by position, which is cheaper than a pattern;
+    the cast then rejects impossible days such as 2005-02-30.
+    """
+    c = _col(c)
+    digits = [F.substring(c, i, 1).between("0", "9") for i in (1, 2, 3, 4, 6, 7, 9, 10)]
+    shape = (F.length(c) == 10) & (F.substring(c, 5, 1) == "-") & (F.substring(c, 8, 1) == "-")
+    for d in digits:
+        shape = shape & d
+    return F.when(shape, c.try_cast("date"))
+
+
+def is_ascii_int(c) -> Column:
+    """True for ASCII digits whose value fits a 32-bit integer."""
     c = _col(c)
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    return c.rlike(ASCII_DIGITS) & c.try_cast("int").isNotNull()
+
+
+def is_number(c) -> Column:
+    """True for a plain decimal number such as ``4`` or ``4.0``."""
+    return _col(c).rlike(NUMBER_PATTERN)
 
 
 def header_id(c) -> Column:
@@ -84,6 +104,12 @@ def movie_id_from_file_name(c) -> Column:
     return F.when(c.rlike(MOVIE_FILE_PATTERN), F.regexp_extract(c, MOVIE_FILE_PATTERN, 1).try_cast("int"))
 
 
+def movie_id_of_movie_file(c) -> Column:
+    """The id digits of a name already known to match ``is_movie_file``, as an integer."""
+    c = _col(c)
+    return F.substring(c, F.lit(4), F.length(c) - F.lit(7)).try_cast("int")
+
+
 def decimal_text(c) -> Column:
     """Render a double as the shortest decimal that reads back to it.
 

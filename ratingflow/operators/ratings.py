@@ -6,6 +6,8 @@ file name, so the header is never needed and every line can be parsed on its
 own, in any task, without ordering.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +15,10 @@ from ratingflow.functions import (
     ascii_int,
     fail_unless,
     has_colon,
+    is_ascii_int,
     is_movie_file,
-    movie_id_from_file_name,
-    number,
+    is_number,
+    movie_id_of_movie_file,
     strict_date,
     strip_ws,
 )
@@ -41,10 +44,23 @@ def rating_lines(movie_file_lines: DataFrame) -> DataFrame:
     left out.
     """
     return movie_file_lines.where(is_movie_file("file_name") & ~has_colon("line") & (strip_ws("line") != "")).select(
-        movie_id_from_file_name("file_name").alias("movie_id"), "file_name", "line_no", "line"
+        movie_id_of_movie_file("file_name").alias("movie_id"), "file_name", "line_no", "line"
     )
 
 
+def _validated(lines: DataFrame, line_col: str, n_fields: int, checks: dict[int, Callable[[Column], Column]], what: str) -> DataFrame:
+    """Fail the job on any line with fewer than ``n_fields`` fields or a field failing its check.
+
+    The strict checks run once, in a filter that no projection can prune;
+    the parsing after it only casts fields already known to be valid.
+    """
+    parts = _fields(F.col(line_col), n_fields)
+    ok = F.size(parts) >= n_fields
+    for i, check in checks.items():
+        ok = ok & check(_field(parts, i))
+    return lines.where(fail_unless(ok, f"malformed {what}", F.col(line_col)))
+
+
 def parse_user_rating_date(lines: DataFrame, what: str = "rating line") -> DataFrame:
     """Parse ``user,rating,date`` text in column ``line`` into typed columns.
 
@@ -52,23 +68,15 @@ def parse_user_rating_date(lines: DataFrame, what: str = "rating line") -> DataF
     is not a number fail the job.  The date is NULL unless it is a real
     yyyy-mm-dd date.  Further fields are ignored.
     """
+    checked = _validated(lines, "line", 3, {0: is_ascii_int, 1: is_number}, what)
     parts = _fields(F.col("line"), 3)
-    parsed = lines.withColumns(
+    return checked.withColumns(
         {
-            "_n": F.size(parts),
-            "user_id": ascii_int(_field(parts, 0)),
-            "rating": number(_field(parts, 1)),
+            "user_id": _field(parts, 0).try_cast("int"),
+            "rating": _field(parts, 1).try_cast("double"),
             "rated_on": strict_date(_field(parts, 2)),
         }
     )
-    checked = parsed.where(
-        fail_unless(
-            (F.col("_n") >= 3) & F.col("user_id").isNotNull() & F.col("rating").isNotNull(),
-            f"malformed {what}",
-            F.col("line"),
-        )
-    )
-    return checked.drop("_n")
 
 
 def ingest_movie_files(movie_file_lines: DataFrame) -> DataFrame:
@@ -109,25 +117,16 @@ def parse_ratings(lines: DataFrame, line_col: str = "line") -> DataFrame:
     invalid or empty date is NULL; extra fields are ignored.  Other columns of
     ``lines`` (such as ``line_no``) are kept.
     """
+    checked = _validated(lines, line_col, 4, {0: is_ascii_int, 1: is_ascii_int, 2: is_number}, "flattened rating line")
     parts = _fields(F.col(line_col), 4)
-    parsed = lines.withColumns(
-        {
-            "_n": F.size(parts),
-            "movie_id": ascii_int(_field(parts, 0)),
-            "user_id": ascii_int(_field(parts, 1)),
-            "rating": number(_field(parts, 2)),
-            "rated_on": strict_date(_field(parts, 3)),
-        }
-    )
-    checked = parsed.where(
-        fail_unless(
-            (F.col("_n") >= 4) & F.col("movie_id").isNotNull() & F.col("user_id").isNotNull() & F.col("rating").isNotNull(),
-            "malformed flattened rating line",
-            F.col(line_col),
-        )
-    )
     keep = [c for c in lines.columns if c not in (line_col, "movie_id", "user_id", "rating", "rated_on")]
-    return checked.select("movie_id", "user_id", "rating", "rated_on", *keep)
+    return checked.select(
+        _field(parts, 0).try_cast("int").alias("movie_id"),
+        _field(parts, 1).try_cast("int").alias("user_id"),
+        _field(parts, 2).try_cast("double").alias("rating"),
+        strict_date(_field(parts, 3)).alias("rated_on"),
+        *keep,
+    )
 
 
 def parse_probe(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -136,24 +135,15 @@ def parse_probe(lines: DataFrame, line_col: str = "line") -> DataFrame:
     Fewer than three fields or a non-numeric field fail the job; extra
     fields are ignored.  Other columns of ``lines`` are kept.
     """
+    checked = _validated(lines, line_col, 3, {0: is_ascii_int, 1: is_ascii_int, 2: is_number}, "labelled probe line")
     parts = _fields(F.col(line_col), 3)
-    parsed = lines.withColumns(
-        {
-            "_n": F.size(parts),
-            "movie_id": ascii_int(_field(parts, 0)),
-            "user_id": ascii_int(_field(parts, 1)),
-            "rating": number(_field(parts, 2)),
-        }
-    )
-    checked = parsed.where(
-        fail_unless(
-            (F.col("_n") >= 3) & F.col("movie_id").isNotNull() & F.col("user_id").isNotNull() & F.col("rating").isNotNull(),
-            "malformed labelled probe line",
-            F.col(line_col),
-        )
-    )
     keep = [c for c in lines.columns if c not in (line_col, "movie_id", "user_id", "rating")]
-    return checked.select("movie_id", "user_id", "rating", *keep)
+    return checked.select(
+        _field(parts, 0).try_cast("int").alias("movie_id"),
+        _field(parts, 1).try_cast("int").alias("user_id"),
+        _field(parts, 2).try_cast("double").alias("rating"),
+        *keep,
+    )
 
 
 def parse_qualifying_payload(qualifying_rows: DataFrame) -> DataFrame:
@@ -163,9 +153,15 @@ def parse_qualifying_payload(qualifying_rows: DataFrame) -> DataFrame:
     invalid date is NULL.
     """
     parts = F.split(F.col("payload"), ",", 3)
-    parsed = qualifying_rows.withColumns({"user_id": ascii_int(_field(parts, 0)), "rated_on": strict_date(_field(parts, 1))})
-    checked = parsed.where(fail_unless(F.col("user_id").isNotNull(), "qualifying payload without an integer user", F.col("payload")))
-    return checked.select("movie_id", "user_id", "rated_on", "line_no")
+    checked = qualifying_rows.where(
+        fail_unless(is_ascii_int(_field(parts, 0)), "qualifying payload without an integer user", F.col("payload"))
+    )
+    return checked.select(
+        "movie_id",
+        _field(parts, 0).try_cast("int").alias("user_id"),
+        strict_date(_field(parts, 1)).alias("rated_on"),
+        "line_no",
+    )
 
 
 def dedupe_ratings(ratings: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Readers of the raw line tables, always with a fixed schema."""
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingflow import schemas
@@ -23,13 +24,47 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# A table stored in fewer files than this many bytes each per task is read
+# by few tasks (Parquet splits only between row groups); it is spread
+# round-robin before any parsing.  Large tables are never reshuffled here.
+SPREAD_BELOW_BYTES = 1 << 30
+
+
+def _size_of(spark: SparkSession, paths: list[str]) -> int:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
+
+
+def spread_if_narrow(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a small table held in fewer files than there are task slots.
+
+    The per-line parsing that follows a scan runs in the scan's tasks, so a
+    table in one file would be parsed by one task.  The spread copy is
+    persisted: the optimizer would otherwise push the parsing filters back
+    below the exchange, into the single scan task.  Only tables under
+    ``SPREAD_BELOW_BYTES`` are spread, so the copy stays small; anything
+    larger is already split into enough tasks by the scan.  A lost cached
+    block is recomputed from the file.
+    """
+    slots = spark.sparkContext.defaultParallelism
+    files = df.inputFiles()
+    if len(files) >= slots or _size_of(spark, files) >= SPREAD_BELOW_BYTES:
+        return df
+    return df.repartition(slots).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one of the raw tables stored as ``<folder>/<name>.parquet``.
 
     The schema is fixed rather than inferred, so a changed file fails early
     instead of silently changing types.
     """
-    return spark.read.schema(_SCHEMAS[name]).parquet(table_path(folder, name))
+    return spread_if_narrow(spark, spark.read.schema(_SCHEMAS[name]).parquet(table_path(folder, name)))
 
 
 def movie_file_lines(spark: SparkSession, folder: str) -> DataFrame:
