@@ -122,6 +122,37 @@ def holdout_split_counts(ratings: DataFrame, probe_pairs: DataFrame, labelled_pr
     )
 
 
+def split_counts_by_pair(ratings: DataFrame, probe_pairs: DataFrame) -> DataFrame:
+    """The counts of ``holdout_split_counts`` from one pass over each input.
+
+    Ratings and probe rows are first reduced to one row per pair (with
+    map-side partial aggregation), the two pair tables are joined once, and
+    every count follows from that join: a probe row is labelled exactly
+    when its pair has a rating, and a rating is removed exactly when its
+    pair is labelled.
+    """
+    r = ratings.groupBy(*PAIR).agg(F.count("*").alias("r_n"))
+    q = probe_pairs.groupBy(*PAIR).agg(F.count("*").alias("q_n"))
+    both = r.join(q, PAIR, "full_outer")
+    labelled = F.col("r_n").isNotNull() & F.col("q_n").isNotNull()
+    folded = both.agg(
+        F.coalesce(F.sum("r_n"), F.lit(0)).alias("n_ratings"),
+        F.coalesce(F.sum("q_n"), F.lit(0)).alias("n_probe_lines"),
+        F.coalesce(F.sum(F.when(labelled, F.col("q_n"))), F.lit(0)).alias("n_labelled"),
+        F.coalesce(F.sum(F.when(labelled, F.col("r_n"))), F.lit(0)).alias("n_removed"),
+        F.count_distinct(F.when(labelled, F.col("movie_id"))).alias("n_probed_movies"),
+    )
+    return folded.select(
+        F.col("n_ratings").cast("long").alias("n_ratings"),
+        F.col("n_probe_lines").cast("long").alias("n_probe_lines"),
+        F.col("n_labelled").cast("long").alias("n_labelled"),
+        (F.col("n_probe_lines") - F.col("n_labelled")).cast("long").alias("n_unlabelled"),
+        (F.col("n_ratings") - F.col("n_removed")).cast("long").alias("n_training"),
+        F.col("n_removed").cast("long").alias("n_removed"),
+        F.col("n_probed_movies").cast("long").alias("n_probed_movies"),
+    )
+
+
 def duplicate_rating_pairs(ratings: DataFrame) -> DataFrame:
     """Pairs rated more than once, how their ratings differ, and which counts first."""
     return (

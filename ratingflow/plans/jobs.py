@@ -142,11 +142,7 @@ def holdout_leakage_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def holdout_split_counts(spark: SparkSession, folder: str) -> DataFrame:
-    r = movie_ratings(spark, folder)
-    q = probe_pairs(spark, folder)
-    p = holdout.label_probe(q, r)
-    t = holdout.remove_holdout(r, p)
-    return holdout.holdout_split_counts(r, q, p, t)
+    return holdout.split_counts_by_pair(movie_ratings(spark, folder), probe_pairs(spark, folder))
 
 
 def unlabelled_probe_pairs(spark: SparkSession, folder: str) -> DataFrame:

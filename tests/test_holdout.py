@@ -55,3 +55,8 @@ def test_repeats_and_dedupe(lines, spark):
     assert sorted((x.user_id, x.rating) for x in p.collect()) == [(10, 3.0), (10, 3.0), (11, 2.0)]
     assert [(x.user_id, x.n_lines) for x in holdout.duplicate_probe_pairs(q).collect()] == [(10, 2)]
     assert holdout.remove_holdout(r, p).count() == 0
+
+
+def test_split_counts_from_pairs_match_the_tables(lines):
+    r, q, p, t = split(lines)
+    assert holdout.split_counts_by_pair(r, q).first() == holdout.holdout_split_counts(r, q, p, t).first()
