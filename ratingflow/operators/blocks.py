@@ -56,15 +56,17 @@ def fill_block_headers(lines: DataFrame, lines_per_bucket: int = LINES_PER_BUCKE
             ).alias("_width"),
         )
     )
-    bucketed = classified.join(spans, "file_name").withColumn(
+    # One row per file: always broadcast, so no file's lines meet in one task.
+    bucketed = classified.join(F.broadcast(spans), "file_name").withColumn(
         "_bucket", F.floor((F.col("line_no") - F.col("_lo")) / F.col("_width")).cast("long")
     )
 
     # One row per bucket: its last header (NULL when it has none), then the
     # latest header of any earlier bucket.  The window runs over this small
     # table only, one row per bucket.
+    header_line = F.when(F.col("_header"), F.col("line_no"))
     summary = bucketed.groupBy("file_name", "_bucket").agg(
-        F.max(F.when(F.col("_header"), F.struct("line_no", "_header_id"))).getField("_header_id").alias("_bucket_header")
+        F.max_by(F.when(F.col("_header"), F.col("_header_id")), header_line).alias("_bucket_header")
     )
     earlier = Window.partitionBy("file_name").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     incoming = summary.select("file_name", "_bucket", F.last("_bucket_header", ignorenulls=True).over(earlier).alias("_carried"))
@@ -73,7 +75,8 @@ def fill_block_headers(lines: DataFrame, lines_per_bucket: int = LINES_PER_BUCKE
     filled = (
         bucketed.withColumn("_local", F.last("_header_id", ignorenulls=True).over(within))
         .where(~F.col("_header"))
-        .join(incoming, ["file_name", "_bucket"], "left")
+        # One row per bucket (total lines / lines_per_bucket): broadcast.
+        .join(F.broadcast(incoming), ["file_name", "_bucket"], "left")
         .withColumn("movie_id", F.coalesce("_local", "_carried"))
         .where(fail_unless(F.col("movie_id").isNotNull(), "line without a block header above it", F.col("line")))
     )

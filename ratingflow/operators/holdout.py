@@ -14,8 +14,13 @@ PAIR = ["movie_id", "user_id"]
 
 
 def first_rating_per_pair(ratings: DataFrame) -> DataFrame:
-    """The rating at the lowest ``line_no`` of each pair; ties go to the lower rating."""
-    return ratings.groupBy(*PAIR).agg(F.min(F.struct("line_no", "rating")).getField("rating").alias("rating"))
+    """The rating at the lowest ``line_no`` of each pair.
+
+    ``min_by`` keeps a fixed-width buffer, so the aggregate is hash-based
+    with map-side partial aggregation.  Rows sharing a ``line_no`` within a
+    movie are copies of one line, so they carry the same rating.
+    """
+    return ratings.groupBy(*PAIR).agg(F.min_by("rating", "line_no").alias("rating"))
 
 
 def label_probe(probe_pairs: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -160,8 +165,8 @@ def duplicate_rating_pairs(ratings: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n_rows"),
             F.count_distinct("rating").alias("n_distinct_ratings"),
-            F.min(F.struct("line_no", "rating")).getField("rating").alias("first_rating"),
-            F.max(F.struct("line_no", "rating")).getField("rating").alias("last_rating"),
+            F.min_by("rating", "line_no").alias("first_rating"),
+            F.max_by("rating", "line_no").alias("last_rating"),
         )
         .where(F.col("n_rows") >= 2)
     )

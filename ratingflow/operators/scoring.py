@@ -13,6 +13,8 @@ otherwise splits the skewed partitions of the scored side.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratingflow.operators.joins import broadcast_if_small
+
 PAIR = ["movie_id", "user_id"]
 
 
@@ -23,7 +25,8 @@ def dot(a: Column, b: Column) -> Column:
 
 
 def _side(vectors: DataFrame, kind: str, id_col: str, feat_col: str) -> DataFrame:
-    return vectors.where(F.col("kind") == kind).select(F.col("id").alias(id_col), F.col("features").alias(feat_col))
+    side = vectors.where(F.col("kind") == kind).select(F.col("id").alias(id_col), F.col("features").alias(feat_col))
+    return broadcast_if_small(side)
 
 
 def attach_vectors(rows: DataFrame, vectors: DataFrame, how: str = "inner") -> DataFrame:
@@ -56,8 +59,8 @@ def join_predictions(labelled_probe: DataFrame, vectors: DataFrame) -> DataFrame
 
 def missing_vectors(rows: DataFrame, vectors: DataFrame) -> DataFrame:
     """Rows that lack a movie vector, a user vector, or both, with ``missing`` set."""
-    movies = vectors.where(F.col("kind") == "movie").select(F.col("id").alias("movie_id"), F.lit(True).alias("_has_m"))
-    users = vectors.where(F.col("kind") == "user").select(F.col("id").alias("user_id"), F.lit(True).alias("_has_u"))
+    movies = broadcast_if_small(vectors.where(F.col("kind") == "movie").select(F.col("id").alias("movie_id"), F.lit(True).alias("_has_m")))
+    users = broadcast_if_small(vectors.where(F.col("kind") == "user").select(F.col("id").alias("user_id"), F.lit(True).alias("_has_u")))
     cols = rows.columns
     joined = rows.join(movies, "movie_id", "left").join(users, "user_id", "left")
     has_m = F.col("_has_m").isNotNull()
