@@ -35,6 +35,36 @@ def label_probe(probe_pairs: DataFrame, ratings: DataFrame) -> DataFrame:
     return probe_pairs.select(*PAIR, "line_no").join(first, PAIR).select("movie_id", "user_id", "rating", "line_no")
 
 
+def probe_rating_dates(probe_pairs: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The labelled probe with the date of the rating it took: P plus ``rated_on``."""
+    probed = ratings.select(*PAIR, "line_no", "rating", "rated_on").join(probe_pairs.select(*PAIR), PAIR, "left_semi")
+    first = probed.groupBy(*PAIR).agg(
+        F.min_by("rating", "line_no").alias("rating"), F.min_by("rated_on", "line_no").alias("rated_on")
+    )
+    return probe_pairs.select(*PAIR, "line_no").join(first, PAIR).select("movie_id", "user_id", "rating", "rated_on", "line_no")
+
+
+def probe_time_split_check(dated_probe: DataFrame, training: DataFrame) -> DataFrame:
+    """How many probe ratings are later than every dated training rating of their user.
+
+    One row: ``n_labelled`` probe rows, ``n_dated`` of them with a date and
+    a user who has dated training ratings, ``n_after`` of those dated after
+    the user's last training rating, and ``pct_after`` (2 places).  A probe
+    made of each user's latest ratings gives a high share.
+    """
+    from ratingflow.operators.scoring import percent_2dp
+
+    last = training.where(F.col("rated_on").isNotNull()).groupBy("user_id").agg(F.max("rated_on").alias("_last"))
+    joined = dated_probe.join(last, "user_id", "left")
+    dated = F.col("rated_on").isNotNull() & F.col("_last").isNotNull()
+    out = joined.agg(
+        F.count("*").alias("n_labelled"),
+        F.count_if(dated).alias("n_dated"),
+        F.count_if(dated & (F.col("rated_on") > F.col("_last"))).alias("n_after"),
+    )
+    return out.select("n_labelled", "n_dated", "n_after", percent_2dp(F.col("n_after"), F.col("n_dated")).alias("pct_after"))
+
+
 def unlabelled_probe_pairs(probe_pairs: DataFrame, ratings: DataFrame) -> DataFrame:
     """Probe rows whose pair occurs nowhere in the ratings, which labelling drops."""
     return probe_pairs.select(*PAIR, "line_no").join(ratings.select(*PAIR), PAIR, "left_anti")

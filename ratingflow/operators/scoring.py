@@ -133,6 +133,41 @@ def evaluate(scored: DataFrame, group_by: list[str] | None = None) -> DataFrame:
     return scored.agg(*metric_columns())
 
 
+def evaluate_model(labelled_probe: DataFrame, vectors: DataFrame, model_path: str) -> tuple[DataFrame, DataFrame]:
+    """Score the probe with one model: the metrics row and the scored rows.
+
+    Metrics: ``model_path, rank, n_scored, rmse, accuracy_pct`` (rank is the
+    model's vector length).  The scored rows are returned too, so a caller
+    can inspect or store them without scoring again.
+    """
+    scored = join_predictions(labelled_probe, vectors)
+    rank = vectors.agg(F.max(F.size("features")).cast("int")).scalar()
+    metrics = scored.agg(*metric_columns()).select(
+        F.lit(model_path).alias("model_path"), rank.alias("rank"), "n_scored", "rmse", "accuracy_pct"
+    )
+    return metrics, scored
+
+
+# Bands of a user's number of training ratings: (label, lowest count, highest count).
+ACTIVITY_BANDS = [("0", 0, 0), ("1-5", 1, 5), ("6-20", 6, 20), ("21-100", 21, 100), ("101+", 101, None)]
+
+
+def rmse_by_user_activity(scored: DataFrame, training: DataFrame) -> DataFrame:
+    """Probe error and accuracy by how many training ratings the user has.
+
+    Counts per user are a partial aggregate of the training set; scored rows
+    take their user's count through one join keyed by user.
+    """
+    counts = training.groupBy("user_id").agg(F.count("*").alias("_n"))
+    n = F.coalesce(F.col("_n"), F.lit(0))
+    band = None
+    for label, low, high in ACTIVITY_BANDS:
+        cond = n >= low if high is None else n.between(low, high)
+        band = F.when(cond, F.lit(label)) if band is None else band.when(cond, F.lit(label))
+    banded = scored.join(counts, "user_id", "left").withColumn("activity", band)
+    return evaluate(banded, ["activity"])
+
+
 def rmse_by_movie(scored: DataFrame) -> DataFrame:
     return scored.groupBy("movie_id").agg(
         F.count("*").alias("n_scored"), F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).alias("rmse")

@@ -278,8 +278,8 @@ def rounded_accuracy_half_even(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def evaluate_model(spark: SparkSession, folder: str, model_path: str = DEFAULT_MODEL) -> DataFrame:
-    vectors = default_model_vectors(spark, folder, model_path)
-    return selection.evaluate_stored_models(labelled_probe(spark, folder), vectors)
+    metrics, _scored = scoring.evaluate_model(labelled_probe(spark, folder), default_model_vectors(spark, folder, model_path), model_path)
+    return metrics
 
 
 def evaluate_stored_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -300,6 +300,20 @@ def mean_rating_baseline(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.mean_rating_baseline(holdout.remove_holdout(r, p), p)
 
 
+def rmse_by_user_activity(spark: SparkSession, folder: str) -> DataFrame:
+    r = movie_ratings(spark, folder)
+    p = holdout.label_probe(probe_pairs(spark, folder), r)
+    t = holdout.remove_holdout(r, p)
+    return scoring.rmse_by_user_activity(scoring.join_predictions(p, default_model_vectors(spark, folder)), t)
+
+
+def probe_time_split_check(spark: SparkSession, folder: str) -> DataFrame:
+    r = movie_ratings(spark, folder)
+    q = probe_pairs(spark, folder)
+    t = holdout.remove_holdout(r, holdout.label_probe(q, r))
+    return holdout.probe_time_split_check(holdout.probe_rating_dates(q, r), t)
+
+
 def cold_start_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.cold_start_pairs(labelled_probe(spark, folder), default_model_vectors(spark, folder))
 

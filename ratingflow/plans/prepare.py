@@ -132,7 +132,8 @@ def filter_holdout_files(spark: SparkSession, labelled_probe: DataFrame, stored_
     probed movies' rows are anti-joined with it, staged under ``work_dir``,
     and written back with dynamic partition overwrite, which replaces only
     the folders of probed movies.  Other movies' folders are not touched.
-    Returns the whole stored table afterwards.
+    Returns the whole stored table afterwards.  The probed movies are few
+    (one row each), so listing the emptied ones on the driver is bounded.
     """
     index = holdout_index(labelled_probe)
     probed_movies = index.select("movie_id").distinct()
@@ -145,4 +146,11 @@ def filter_holdout_files(spark: SparkSession, labelled_probe: DataFrame, stored_
         .partitionBy("movie_id")
         .parquet(stored_folder)
     )
+    # A probed movie whose every rating was held out has no row to write, so
+    # dynamic overwrite would leave its folder alone; its folder is replaced
+    # by an empty one.  There is one small write per such movie, usually none.
+    emptied = probed_movies.join(staged.select("movie_id").distinct(), "movie_id", "left_anti").collect()
+    empty = spark.createDataFrame([], "user_id int, rating double, rated_on date, line_no bigint")
+    for row in emptied:
+        empty.write.mode("overwrite").parquet(f"{stored_folder.rstrip('/')}/movie_id={row.movie_id}")
     return spark.read.parquet(stored_folder).select("movie_id", "user_id", "rating", "rated_on", "line_no")

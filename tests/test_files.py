@@ -85,3 +85,15 @@ def test_stream_restarts_without_loss_or_repeats(spark, small, tmp_path):
     ingest.ingest_available(spark, f"{landing}/b*", sink, ckpt)
     cols = COLS + ["line_no"]
     assert multiset(ingest.read_ingested(spark, sink), cols) == multiset(jobs.movie_ratings(spark, small), cols)
+
+
+def test_filter_empties_a_fully_held_out_movie(spark, tmp_path):
+    r = spark.createDataFrame(
+        [(1, 10, 3.0, None, 1), (1, 11, 4.0, None, 2), (2, 10, 5.0, None, 1)],
+        "movie_id int, user_id int, rating double, rated_on date, line_no bigint",
+    )
+    p = spark.createDataFrame([(1, 10, 3.0, 5), (1, 11, 4.0, 6)], "movie_id int, user_id int, rating double, line_no bigint")
+    stored = str(tmp_path / "by_movie")
+    prepare.store_ratings_by_movie(spark, r, stored)
+    out = prepare.filter_holdout_files(spark, p, stored, str(tmp_path / "work"))
+    assert [(x.movie_id, x.user_id) for x in out.collect()] == [(2, 10)]
