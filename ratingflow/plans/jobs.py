@@ -360,13 +360,13 @@ def evaluate_rank4(spark: SparkSession, folder: str) -> DataFrame:
 def select_rank(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "select_rank")
     t, p = _prepared_training(spark, folder, run)
-    return selection.select_rank(spark, t, p, f"{run}/models").metrics
+    return selection.select_rank(spark, t, p, f"{run}/models", persist=False).metrics
 
 
 def select_rank_exhaustive(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "select_rank_exhaustive")
     t, p = _prepared_training(spark, folder, run)
-    return selection.select_rank(spark, t, p, f"{run}/models", rule=selection.EXHAUSTIVE).metrics
+    return selection.select_rank(spark, t, p, f"{run}/models", rule=selection.EXHAUSTIVE, persist=False).metrics
 
 
 def _prepared_files(spark: SparkSession, folder: str, run: str) -> prepare.PreparedPaths:
