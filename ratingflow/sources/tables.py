@@ -49,7 +49,9 @@ def spread_if_narrow(spark: SparkSession, df: DataFrame) -> DataFrame:
     below the exchange, into the single scan task.  Only tables under
     ``SPREAD_BELOW_BYTES`` are spread, so the copy stays small; anything
     larger is already split into enough tasks by the scan.  A lost cached
-    block is recomputed from the file.
+    block is recomputed from the file.  The copy is cached for the session,
+    so after replacing a small raw table in place call
+    ``spark.catalog.clearCache()``.
     """
     slots = spark.sparkContext.defaultParallelism
     files = df.inputFiles()

@@ -1,6 +1,9 @@
 """Physical plan checks: filters reach the scan, no Python in the hot path, no whole-file window."""
 
+from ratingflow import schemas
+from ratingflow.operators import ratings
 from ratingflow.plans import jobs
+from ratingflow.sources import tables
 
 
 def plan(df) -> str:
@@ -17,7 +20,8 @@ def full_plan(spark, df) -> str:
 
 
 def test_ingest_pushes_name_filter_and_prunes_columns(spark, small):
-    p = full_plan(spark, jobs.ingest_movie_files(spark, small))
+    raw = spark.read.schema(schemas.FILE_LINES).parquet(tables.table_path(small, tables.MOVIE_FILE_LINES))
+    p = full_plan(spark, ratings.ingest_movie_files(raw))
     for pushed in ("StringStartsWith(file_name,mv_)", "StringEndsWith(file_name,.txt)", "Not(StringContains(line,:))"):
         assert pushed in p
     assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
@@ -39,3 +43,13 @@ def test_block_fill_window_is_partitioned_by_bucket(spark, small):
 def test_metadata_scan_reads_only_needed_columns(spark, small):
     p = plan(jobs.project_triples(spark, small))
     assert "ReadSchema: struct<file_name:string,line_no:bigint,line:string>" in p or "ReadSchema: struct<file_name:string,line:string>" in p
+
+
+def test_tables_in_many_files_are_not_spread(spark, small, tmp_path):
+    slots = spark.sparkContext.defaultParallelism
+    raw = spark.read.parquet(tables.table_path(small, tables.MOVIE_FILE_LINES))
+    folder = str(tmp_path / "many")
+    raw.repartition(slots + 1).write.parquet(f"{folder}/{tables.MOVIE_FILE_LINES}.parquet")
+    df = tables.read_table(spark, folder, tables.MOVIE_FILE_LINES)
+    assert "InMemoryRelation" not in df._jdf.queryExecution().optimizedPlan().toString()
+    assert "Repartition" not in df._jdf.queryExecution().optimizedPlan().toString()
