@@ -167,11 +167,13 @@ def parse_qualifying_payload(qualifying_rows: DataFrame) -> DataFrame:
 def dedupe_ratings(ratings: DataFrame) -> DataFrame:
     """One row per (movie, user): the pair's row with the lowest ``line_no``.
 
-    Ties on ``line_no`` (copies of one line) are broken by rating.  The
-    aggregate is keyed by the pair, which is nearly unique, so it partially
-    aggregates and never gathers a whole movie in one task.
+    Each column is taken with ``min_by`` on ``line_no``; all of them keep
+    fixed-width buffers, so the aggregate is hash-based with map-side
+    partial aggregation, keyed by the nearly unique pair.  Rows sharing a
+    ``line_no`` within a movie are copies of one line.
     """
-    first = F.min(F.struct("line_no", "rating", "rated_on")).alias("_first")
-    return ratings.groupBy("movie_id", "user_id").agg(first).select(
-        "movie_id", "user_id", "_first.rating", "_first.rated_on", "_first.line_no"
+    return ratings.groupBy("movie_id", "user_id").agg(
+        F.min_by("rating", "line_no").alias("rating"),
+        F.min_by("rated_on", "line_no").alias("rated_on"),
+        F.min("line_no").alias("line_no"),
     )

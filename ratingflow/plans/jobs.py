@@ -114,7 +114,7 @@ def label_probe(spark: SparkSession, folder: str) -> DataFrame:
 def remove_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """T, written as the training set."""
     run = new_run_dir(spark, "remove_holdout")
-    return prepare.write_table(spark, prepare.cluster_by_movie(training_set(spark, folder)), f"{run}/training")
+    return prepare.write_table(spark, prepare.sort_by_movie(training_set(spark, folder)), f"{run}/training")
 
 
 def ratings_of_probed_movies(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,6 +28,17 @@ def cluster_by_movie(ratings: DataFrame) -> DataFrame:
     return ratings.repartitionByRange("movie_id", "line_no").sortWithinPartitions("movie_id", "line_no")
 
 
+def sort_by_movie(ratings: DataFrame) -> DataFrame:
+    """Sort within partitions by (movie, line) without moving rows between tasks.
+
+    Each file's row groups then cover narrow movie ranges, so Parquet
+    statistics still skip row groups on a ``movie_id`` filter.  Used for
+    tables derived by joins, where the range sample of ``cluster_by_movie``
+    would evaluate the join twice.
+    """
+    return ratings.sortWithinPartitions("movie_id", "line_no")
+
+
 def write_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet, replacing earlier output, and return it read back."""
     df.write.mode("overwrite").parquet(path)
@@ -98,7 +109,7 @@ def prepare_training_data(
     ratings = write_table(spark, cluster_by_movie(ingest_movie_files(movie_file_lines)), paths.ratings)
     probe_pairs = write_table(spark, probe_pairs, paths.probe_pairs)
     labelled = write_table(spark, label_probe(probe_pairs, ratings), paths.labelled_probe)
-    training = write_table(spark, cluster_by_movie(remove_holdout(ratings, labelled)), paths.training)
+    training = write_table(spark, sort_by_movie(remove_holdout(ratings, labelled)), paths.training)
     write_table(spark, qualifying, paths.qualifying)
     if check_leakage:
         assert_no_leakage(training, labelled)
