@@ -120,6 +120,26 @@ def prepare_training_data(
     return training
 
 
+def prepare_from_text_files(
+    spark: SparkSession, movie_folder: str, probe_path: str, qualifying_path: str, out_dir: str, text: bool = True
+) -> DataFrame:
+    """The preparation job starting from raw text: a folder of movie files, probe.txt and qualifying.txt.
+
+    Each input is read into a line table in one distributed scan, then
+    prepared as by ``prepare_training_data``.
+    """
+    from ratingflow.sources.raw_text import read_line_files
+
+    return prepare_training_data(
+        spark,
+        read_line_files(spark, movie_folder),
+        read_line_files(spark, probe_path),
+        read_line_files(spark, qualifying_path),
+        out_dir,
+        text=text,
+    )
+
+
 def compact_movie_files(spark: SparkSession, movie_file_lines: DataFrame, out_dir: str) -> DataFrame:
     """Convert the raw movie files once into a Parquet ratings table clustered by movie.
 
