@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.functions import (
-    ascii_int,
     fail_unless,
     has_colon,
     is_ascii_int,

@@ -9,7 +9,6 @@ read.
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratingflow.operators.blocks import ingest_probe_blocks, ingest_qualifying_blocks
 from ratingflow.operators.holdout import assert_no_leakage, holdout_index, label_probe, remove_holdout

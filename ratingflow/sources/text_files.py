@@ -7,7 +7,6 @@ pick rating files by a name pattern: ``mv_00[0-9]*`` locally and
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratingflow.operators.ratings import parse_probe, parse_ratings, render_probe_line, render_rating_line
 
