@@ -80,6 +80,20 @@ def remove_holdout(ratings: DataFrame, labelled_probe: DataFrame) -> DataFrame:
     )
 
 
+def remove_probe_pairs(ratings: DataFrame, probe_pairs: DataFrame) -> DataFrame:
+    """The training set (T) straight from the probe pairs (Q), without labelling first.
+
+    A probe pair is labelled exactly when some rating has that pair, so the
+    ratings whose pair is in the labelled probe are exactly the ratings
+    whose pair is in the probe.  Anti-joining with Q gives the same rows as
+    ``remove_holdout`` with P, and its plan shuffles the ratings once
+    instead of also computing the labels.
+    """
+    return ratings.join(probe_pairs.select(*PAIR), PAIR, "left_anti").select(
+        "movie_id", "user_id", "rating", "rated_on", "line_no"
+    )
+
+
 def ratings_of_probed_movies(ratings: DataFrame, labelled_probe: DataFrame) -> DataFrame:
     """Ratings of the movies that occur in the labelled probe, all columns kept."""
     probed_movies = labelled_probe.select("movie_id").distinct()

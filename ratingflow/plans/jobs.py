@@ -42,7 +42,7 @@ def labelled_probe(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_set(spark: SparkSession, folder: str) -> DataFrame:
     """T: the ratings without any probe pair."""
-    return holdout.remove_holdout(movie_ratings(spark, folder), labelled_probe(spark, folder))
+    return holdout.remove_probe_pairs(movie_ratings(spark, folder), probe_pairs(spark, folder))
 
 
 def stored_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -296,21 +296,21 @@ def sample_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 def mean_rating_baseline(spark: SparkSession, folder: str) -> DataFrame:
     r = movie_ratings(spark, folder)
-    p = holdout.label_probe(probe_pairs(spark, folder), r)
-    return scoring.mean_rating_baseline(holdout.remove_holdout(r, p), p)
+    q = probe_pairs(spark, folder)
+    return scoring.mean_rating_baseline(holdout.remove_probe_pairs(r, q), holdout.label_probe(q, r))
 
 
 def rmse_by_user_activity(spark: SparkSession, folder: str) -> DataFrame:
     r = movie_ratings(spark, folder)
-    p = holdout.label_probe(probe_pairs(spark, folder), r)
-    t = holdout.remove_holdout(r, p)
-    return scoring.rmse_by_user_activity(scoring.join_predictions(p, default_model_vectors(spark, folder)), t)
+    q = probe_pairs(spark, folder)
+    t = holdout.remove_probe_pairs(r, q)
+    return scoring.rmse_by_user_activity(scoring.join_predictions(holdout.label_probe(q, r), default_model_vectors(spark, folder)), t)
 
 
 def probe_time_split_check(spark: SparkSession, folder: str) -> DataFrame:
     r = movie_ratings(spark, folder)
     q = probe_pairs(spark, folder)
-    t = holdout.remove_holdout(r, holdout.label_probe(q, r))
+    t = holdout.remove_probe_pairs(r, q)
     return holdout.probe_time_split_check(holdout.probe_rating_dates(q, r), t)
 
 

@@ -60,3 +60,10 @@ def test_repeats_and_dedupe(lines, spark):
 def test_split_counts_from_pairs_match_the_tables(lines):
     r, q, p, t = split(lines)
     assert holdout.split_counts_by_pair(r, q).first() == holdout.holdout_split_counts(r, q, p, t).first()
+
+
+def test_removing_probe_pairs_equals_removing_labelled_pairs(lines):
+    r, q, p, t = split(lines)
+    cols = ["movie_id", "user_id", "rating", "line_no"]
+    direct = holdout.remove_probe_pairs(r, q)
+    assert sorted(tuple(x) for x in direct.select(*cols).collect()) == sorted(tuple(x) for x in t.select(*cols).collect())
