@@ -149,13 +149,16 @@ def parse_qualifying_payload(qualifying_rows: DataFrame) -> DataFrame:
     """Parse the qualifying payload ``user,date`` into ``user_id`` and ``rated_on``.
 
     A payload whose first field is not an integer fails the job; a missing or
-    invalid date is NULL.
+    invalid date is NULL.  Columns other than ``movie_id``, ``payload`` and
+    ``line_no`` are kept in front.
     """
     parts = F.split(F.col("payload"), ",", 3)
     checked = qualifying_rows.where(
         fail_unless(is_ascii_int(_field(parts, 0)), "qualifying payload without an integer user", F.col("payload"))
     )
+    keep = [c for c in qualifying_rows.columns if c not in ("movie_id", "payload", "line_no")]
     return checked.select(
+        *keep,
         "movie_id",
         _field(parts, 0).try_cast("int").alias("user_id"),
         strict_date(_field(parts, 1)).alias("rated_on"),

@@ -335,6 +335,16 @@ def score_qualifying_set(spark: SparkSession, folder: str) -> DataFrame:
     return qualifying.score_qualifying_set(spark, qualifying_pairs(spark, folder), default_model_vectors(spark, folder), f"{run}/predictions")
 
 
+def qualifying_submission_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The qualifying file with a predicted rating on every pair line, also written as text."""
+    t = training_set(spark, folder)
+    lines = qualifying.submission_lines(tables.qualifying_lines(spark, folder), default_model_vectors(spark, folder), t)
+    run = new_run_dir(spark, "submission")
+    written = prepare.write_table(spark, lines, f"{run}/lines")
+    qualifying.write_submission(written, f"{run}/qualifying_predictions")
+    return written
+
+
 def qualifying_cold_start_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return qualifying.qualifying_cold_start_pairs(qualifying_pairs(spark, folder), default_model_vectors(spark, folder))
 

@@ -60,3 +60,20 @@ def test_mean_baseline(spark):
     m = scoring.mean_rating_baseline(training, probe).first()
     assert (m.n_scored, m.mean_rating) == (2, 3.0)
     assert m.rmse == pytest.approx(2.0)
+
+
+def test_submission_lines_fall_back_to_means(spark, lines):
+    from ratingflow.plans import qualifying
+
+    qual = lines({"qualifying.txt": ["1:\r", "10,2005-12-01\r", "11,2005-12-02\r", "2:\r", "10,2005-12-03\r", "3:\r", "12,2005-12-04\r"]})
+    vectors = spark.createDataFrame(
+        [("m", "movie", 1, [3.0]), ("m", "movie", 2, [2.0]), ("m", "user", 10, [2.0])],
+        "model_path string, kind string, id int, features array<double>",
+    )
+    training = spark.createDataFrame(
+        [(1, 20, 4.0, None, 1), (1, 21, 5.0, None, 2), (2, 20, 1.0, None, 1)],
+        "movie_id int, user_id int, rating double, rated_on date, line_no bigint",
+    )
+    out = [r.line for r in qualifying.submission_lines(qual, vectors, training).orderBy("line_no").collect()]
+    # 3*2=6 clamps to 5; user 11 has no vector: movie 1 mean 4.5; 2*2=4; movie 3 unrated: overall mean 10/3
+    assert out == ["1:", "5.0000", "4.5000", "2:", "4.0000", "3:", "3.3333"]
