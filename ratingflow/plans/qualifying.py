@@ -48,7 +48,10 @@ def submission_lines(qualifying_lines: DataFrame, vectors: DataFrame, training:
     scored = predict(pairs.select("file_name", "movie_id", "user_id", "line_no"), vectors)
     movie_means = training.groupBy("movie_id").agg(F.avg("rating").alias("_movie_mean"))
     overall = training.agg(F.avg("rating")).scalar()
-    clamped = F.least(F.greatest(F.col("prediction"), F.lit(RATING_MIN)), F.lit(RATING_MAX))
+    # greatest and least skip NULLs, so clamp only rows that have a prediction.
+    clamped = F.when(
+        F.col("prediction").isNotNull(), F.least(F.greatest(F.col("prediction"), F.lit(RATING_MIN)), F.lit(RATING_MAX))
+    )
     value = F.coalesce(clamped, F.col("_movie_mean"), overall)
     rendered = (
         pairs.select("file_name", "movie_id", "line_no")

@@ -11,7 +11,7 @@ scored AS (
 ),
 pairs AS (
   SELECT 'qualifying.txt' AS file_name, q.line_no,
-         printf('%.4f', coalesce(least(greatest(s.prediction, 1.0), 5.0), m.movie_mean, (SELECT avg(rating) FROM T))) AS line
+         printf('%.4f', coalesce(CASE WHEN s.prediction IS NOT NULL THEN least(greatest(s.prediction, 1.0), 5.0) END, m.movie_mean, (SELECT avg(rating) FROM T))) AS line
   FROM QP q LEFT JOIN scored s ON s.line_no = q.line_no LEFT JOIN movie_means m ON m.movie_id = q.movie_id
 )
 SELECT file_name, line_no, line FROM headers UNION ALL SELECT file_name, line_no, line FROM pairs
