@@ -168,6 +168,16 @@ def rmse_by_user_activity(scored: DataFrame, training: DataFrame) -> DataFrame:
     return evaluate(banded, ["activity"])
 
 
+def error_by_month(scored: DataFrame) -> DataFrame:
+    """Probe error and accuracy by the month of the held-out rating's date.
+
+    Input rows carry ``rated_on``; rows without a date form their own group
+    with a NULL month.  Output: ``month`` (first day of the month),
+    ``n_scored``, ``rmse``, ``accuracy_pct``.
+    """
+    return evaluate(scored.withColumn("month", F.trunc("rated_on", "month")), ["month"])
+
+
 def rmse_by_movie(scored: DataFrame) -> DataFrame:
     return scored.groupBy("movie_id").agg(
         F.count("*").alias("n_scored"), F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).alias("rmse")

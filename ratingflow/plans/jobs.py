@@ -307,6 +307,11 @@ def rmse_by_user_activity(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.rmse_by_user_activity(scoring.join_predictions(holdout.label_probe(q, r), default_model_vectors(spark, folder)), t)
 
 
+def probe_error_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    dated = holdout.probe_rating_dates(probe_pairs(spark, folder), movie_ratings(spark, folder))
+    return scoring.error_by_month(scoring.predict(dated, default_model_vectors(spark, folder)))
+
+
 def probe_time_split_check(spark: SparkSession, folder: str) -> DataFrame:
     r = movie_ratings(spark, folder)
     q = probe_pairs(spark, folder)
