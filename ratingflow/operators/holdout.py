@@ -216,6 +216,21 @@ def duplicate_rating_pairs(ratings: DataFrame) -> DataFrame:
     )
 
 
+def movie_rating_summary(ratings: DataFrame) -> DataFrame:
+    """Per movie: rating rows, distinct users, mean rating, first and last rating date.
+
+    The distinct count is planned as a first aggregation keyed by (movie,
+    user), so even the hot movie's users are counted across many tasks.
+    """
+    return ratings.groupBy("movie_id").agg(
+        F.count("*").alias("n_ratings"),
+        F.count_distinct("user_id").alias("n_users"),
+        F.avg("rating").alias("mean_rating"),
+        F.min("rated_on").alias("first_rated_on"),
+        F.max("rated_on").alias("last_rated_on"),
+    )
+
+
 def duplicate_probe_pairs(probe_pairs: DataFrame) -> DataFrame:
     """Pairs that the probe holds out more than once, with their number of lines."""
     return probe_pairs.groupBy(*PAIR).agg(F.count("*").alias("n_lines")).where(F.col("n_lines") >= 2)

@@ -153,6 +153,10 @@ def duplicate_rating_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return holdout.duplicate_rating_pairs(movie_ratings(spark, folder))
 
 
+def movie_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return holdout.movie_rating_summary(movie_ratings(spark, folder))
+
+
 def duplicate_probe_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return holdout.duplicate_probe_pairs(probe_pairs(spark, folder))
 
