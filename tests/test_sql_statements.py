@@ -2,17 +2,17 @@
 
 import pytest
 
-from ratingflow.plans import jobs, reference_sql
+from ratingflow.plans import jobs, sql_statements
 from tests.compare import assert_same_rows
 
-NAMES = reference_sql.available()
+NAMES = sql_statements.available()
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_sql(spark, small, name):
-    assert_same_rows(getattr(jobs, name)(spark, small), small, reference_sql.statement(name))
+    assert_same_rows(getattr(jobs, name)(spark, small), small, sql_statements.statement(name))
 
 
 @pytest.mark.parametrize("name", ["label_probe", "remove_holdout", "rating_line_quality_report", "select_stored_rank"])
 def test_job_matches_sql_medium(spark, medium, name):
-    assert_same_rows(getattr(jobs, name)(spark, medium), medium, reference_sql.statement(name))
+    assert_same_rows(getattr(jobs, name)(spark, medium), medium, sql_statements.statement(name))
