@@ -5,15 +5,15 @@ computed with built-in array functions so it stays inside the JVM.  Rows are
 joined to the movie vectors by movie id and to the user vectors by user id.
 Vector tables hold one row per id, so a probe row meets at most one vector
 on each side and repeated probe rows stay repeated, never squared.  The hot
-movie and the most active users make those joins skewed; adaptive execution
-broadcasts a vector side once its measured size is small enough and
-otherwise splits the skewed partitions of the scored side.
+movie and the most active users make those joins skewed: a vector side is
+broadcast when a count proves it small, and otherwise the hot keys are split
+off and joined against a broadcast of their own vectors (see ``joins``).
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.operators.joins import broadcast_if_small
+from ratingflow.operators.joins import keyed_join
 
 PAIR = ["movie_id", "user_id"]
 
@@ -25,15 +25,14 @@ def dot(a: Column, b: Column) -> Column:
 
 
 def _side(vectors: DataFrame, kind: str, id_col: str, feat_col: str) -> DataFrame:
-    side = vectors.where(F.col("kind") == kind).select(F.col("id").alias(id_col), F.col("features").alias(feat_col))
-    return broadcast_if_small(side)
+    return vectors.where(F.col("kind") == kind).select(F.col("id").alias(id_col), F.col("features").alias(feat_col))
 
 
 def attach_vectors(rows: DataFrame, vectors: DataFrame, how: str = "inner") -> DataFrame:
     """Join rows to their movie vector (``_mf``) and user vector (``_uf``)."""
     movies = _side(vectors, "movie", "movie_id", "_mf")
     users = _side(vectors, "user", "user_id", "_uf")
-    return rows.join(movies, "movie_id", how).join(users, "user_id", how)
+    return keyed_join(keyed_join(rows, movies, "movie_id", how), users, "user_id", how)
 
 
 def predict(rows: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -59,10 +58,10 @@ def join_predictions(labelled_probe: DataFrame, vectors: DataFrame) -> DataFrame
 
 def missing_vectors(rows: DataFrame, vectors: DataFrame) -> DataFrame:
     """Rows that lack a movie vector, a user vector, or both, with ``missing`` set."""
-    movies = broadcast_if_small(vectors.where(F.col("kind") == "movie").select(F.col("id").alias("movie_id"), F.lit(True).alias("_has_m")))
-    users = broadcast_if_small(vectors.where(F.col("kind") == "user").select(F.col("id").alias("user_id"), F.lit(True).alias("_has_u")))
+    movies = vectors.where(F.col("kind") == "movie").select(F.col("id").alias("movie_id"), F.lit(True).alias("_has_m"))
+    users = vectors.where(F.col("kind") == "user").select(F.col("id").alias("user_id"), F.lit(True).alias("_has_u"))
     cols = rows.columns
-    joined = rows.join(movies, "movie_id", "left").join(users, "user_id", "left")
+    joined = keyed_join(keyed_join(rows, movies, "movie_id", "left"), users, "user_id", "left")
     has_m = F.col("_has_m").isNotNull()
     has_u = F.col("_has_u").isNotNull()
     missing = F.when(~has_m & ~has_u, "both").when(~has_m, "movie").when(~has_u, "user")

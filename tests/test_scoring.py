@@ -77,3 +77,19 @@ def test_submission_lines_fall_back_to_means(spark, lines):
     out = [r.line for r in qualifying.submission_lines(qual, vectors, training).orderBy("line_no").collect()]
     # 3*2=6 clamps to 5; user 11 has no vector: movie 1 mean 4.5; 2*2=4; movie 3 unrated: overall mean 10/3
     assert out == ["1:", "5.0000", "4.5000", "2:", "4.0000", "3:", "3.3333"]
+
+
+def test_hot_key_split_gives_the_same_rows(spark):
+    from ratingflow.operators import joins
+
+    # movie 1 is made hot: most rows of the test input
+    rows = spark.createDataFrame(
+        [(1, u, float(u % 5 + 1), u) for u in range(40)] + [(2, 3, 4.0, 100), (3, 4, 2.0, 101), (None, 5, 1.0, 102)],
+        "movie_id int, user_id int, rating double, line_no bigint",
+    )
+    side = spark.createDataFrame([(1, [1.0]), (2, [2.0])], "movie_id int, _mf array<double>")
+    for how in ("inner", "left"):
+        plain = sorted(map(tuple, rows.join(side, "movie_id", how).select("line_no", "_mf").collect()))
+        split = joins.keyed_join(rows, side, "movie_id", how, max_broadcast_rows=0, hot_min_rows=10)
+        assert sorted(map(tuple, split.select("line_no", "_mf").collect())) == plain
+    assert joins.hot_keys(rows, "movie_id", min_rows=10) == [1]
