@@ -119,3 +119,14 @@ def test_parsers_of_flattened_lines(spark):
             ratings.parse_ratings(spark.createDataFrame([(bad, 1)], "line string, line_no bigint")).count()
     with pytest.raises(FAILS):
         ratings.parse_probe(spark.createDataFrame([("1,2", 1)], "line string, line_no bigint")).count()
+
+
+def test_quality_report_counts_and_fails_like_ingest(lines):
+    from ratingflow.operators import quality
+
+    files = {"mv_0000001.txt": ["1:", "10,3,2005-01-01\r", "10,3,2005-01-01", "11,4,2005-02-30,x", "", "12,5,2005-01-01 10:00:00"]}
+    row = quality.rating_line_quality_report(lines(files)).first()
+    assert (row.n_lines, row.n_colon, row.n_blank, row.n_kept) == (6, 2, 1, 3)
+    assert (row.n_null_dates, row.n_extra_fields, row.n_cr, row.n_repeat_lines) == (1, 1, 1, 1)
+    with pytest.raises(FAILS):
+        quality.rating_line_quality_report(lines({"mv_0000001.txt": ["1:", "10,x,2005-01-01"]})).count()
