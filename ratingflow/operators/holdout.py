@@ -30,15 +30,16 @@ def label_probe(probe_pairs: DataFrame, ratings: DataFrame) -> DataFrame:
     repeated, each with the same rating.  Output: ``movie_id, user_id,
     rating, line_no`` where ``line_no`` is the probe line.
     """
-    probed = ratings.select(*PAIR, "line_no", "rating").join(probe_pairs.select(*PAIR), PAIR, "left_semi")
-    first = first_rating_per_pair(probed)
+    # Aggregate before joining: map-side partial aggregation collapses a pair
+    # repeated any number of times, so no pair is hot in the join; the
+    # aggregate's output is already partitioned by pair for it.
+    first = first_rating_per_pair(ratings.select(*PAIR, "line_no", "rating"))
     return probe_pairs.select(*PAIR, "line_no").join(first, PAIR).select("movie_id", "user_id", "rating", "line_no")
 
 
 def probe_rating_dates(probe_pairs: DataFrame, ratings: DataFrame) -> DataFrame:
     """The labelled probe with the date of the rating it took: P plus ``rated_on``."""
-    probed = ratings.select(*PAIR, "line_no", "rating", "rated_on").join(probe_pairs.select(*PAIR), PAIR, "left_semi")
-    first = probed.groupBy(*PAIR).agg(
+    first = ratings.select(*PAIR, "line_no", "rating", "rated_on").groupBy(*PAIR).agg(
         F.min_by("rating", "line_no").alias("rating"), F.min_by("rated_on", "line_no").alias("rated_on")
     )
     return probe_pairs.select(*PAIR, "line_no").join(first, PAIR).select("movie_id", "user_id", "rating", "rated_on", "line_no")
