@@ -67,8 +67,12 @@ def probe_time_split_check(dated_probe: DataFrame, training: DataFrame) -> DataF
 
 
 def unlabelled_probe_pairs(probe_pairs: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Probe rows whose pair occurs nowhere in the ratings, which labelling drops."""
-    return probe_pairs.select(*PAIR, "line_no").join(ratings.select(*PAIR), PAIR, "left_anti")
+    """Probe rows whose pair occurs nowhere in the ratings, which labelling drops.
+
+    The ratings are reduced to distinct pairs first (map-side), so a pair
+    repeated many times is one row per task before the join.
+    """
+    return probe_pairs.select(*PAIR, "line_no").join(ratings.select(*PAIR).distinct(), PAIR, "left_anti")
 
 
 def remove_holdout(ratings: DataFrame, labelled_probe: DataFrame) -> DataFrame:
