@@ -14,7 +14,6 @@ MOVIE_FILE_PATTERN = r"^mv_([0-9]+)\.txt$"
 ASCII_DIGITS = r"^[0-9]+$"
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def _col(c) -> Column:
