@@ -97,3 +97,12 @@ def test_filter_empties_a_fully_held_out_movie(spark, tmp_path):
     prepare.store_ratings_by_movie(spark, r, stored)
     out = prepare.filter_holdout_files(spark, p, stored, str(tmp_path / "work"))
     assert [(x.movie_id, x.user_id) for x in out.collect()] == [(2, 10)]
+
+
+def test_stream_fails_on_a_malformed_line(spark, tmp_path):
+    import pytest
+
+    rows = [("mv_0000001.txt", 0, "1:"), ("mv_0000001.txt", 1, "10,3,2005-01-01"), ("mv_0000001.txt", 2, "11,x,2005-01-01")]
+    spark.createDataFrame(rows, "file_name string, line_no bigint, line string").write.parquet(str(tmp_path / "in" / "b0"))
+    with pytest.raises(Exception, match="malformed rating line"):
+        ingest.ingest_available(spark, str(tmp_path / "in" / "b*"), str(tmp_path / "out"), str(tmp_path / "ckpt"))
