@@ -44,15 +44,17 @@ def keyed_join(
     max_broadcast_rows: int = BROADCAST_MAX_ROWS,
     hot_min_rows: int = HOT_KEY_MIN_ROWS,
     on: list[str] | None = None,
+    small: bool | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``side`` (``inner`` or ``left``), safe against hot values of ``key``.
 
     The join is on ``on`` (default: ``key`` alone); hot values are looked for
     in ``key``, which must be one of the join columns.  ``side`` is expected
     to hold few rows per key value, as vector tables hold one per model.
+    ``small`` passes a size check already made by the caller.
     """
     cols = on or [key]
-    if is_small(side, max_broadcast_rows):
+    if small if small is not None else is_small(side, max_broadcast_rows):
         return rows.join(F.broadcast(side), cols, how)
     hot = hot_keys(rows, key, hot_min_rows)
     if not hot:

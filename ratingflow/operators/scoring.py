@@ -13,7 +13,7 @@ off and joined against a broadcast of their own vectors (see ``joins``).
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.operators.joins import keyed_join
+from ratingflow.operators.joins import BROADCAST_MAX_ROWS, keyed_join
 
 PAIR = ["movie_id", "user_id"]
 
@@ -28,11 +28,19 @@ def _side(vectors: DataFrame, kind: str, id_col: str, feat_col: str) -> DataFram
     return vectors.where(F.col("kind") == kind).select(F.col("id").alias(id_col), F.col("features").alias(feat_col))
 
 
+def small_sides(vectors: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> dict[str, bool]:
+    """Whether each kind of vector is small enough to broadcast, from one count by kind."""
+    counts = {r["kind"]: r["n"] for r in vectors.groupBy("kind").agg(F.count("*").alias("n")).collect()}
+    return {kind: counts.get(kind, 0) <= max_rows for kind in ("movie", "user")}
+
+
 def attach_vectors(rows: DataFrame, vectors: DataFrame, how: str = "inner") -> DataFrame:
     """Join rows to their movie vector (``_mf``) and user vector (``_uf``)."""
+    small = small_sides(vectors)
     movies = _side(vectors, "movie", "movie_id", "_mf")
     users = _side(vectors, "user", "user_id", "_uf")
-    return keyed_join(keyed_join(rows, movies, "movie_id", how), users, "user_id", how)
+    with_movies = keyed_join(rows, movies, "movie_id", how, small=small["movie"])
+    return keyed_join(with_movies, users, "user_id", how, small=small["user"])
 
 
 def predict(rows: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -61,7 +69,9 @@ def missing_vectors(rows: DataFrame, vectors: DataFrame) -> DataFrame:
     movies = vectors.where(F.col("kind") == "movie").select(F.col("id").alias("movie_id"), F.lit(True).alias("_has_m"))
     users = vectors.where(F.col("kind") == "user").select(F.col("id").alias("user_id"), F.lit(True).alias("_has_u"))
     cols = rows.columns
-    joined = keyed_join(keyed_join(rows, movies, "movie_id", "left"), users, "user_id", "left")
+    small = small_sides(vectors)
+    with_movies = keyed_join(rows, movies, "movie_id", "left", small=small["movie"])
+    joined = keyed_join(with_movies, users, "user_id", "left", small=small["user"])
     has_m = F.col("_has_m").isNotNull()
     has_u = F.col("_has_u").isNotNull()
     missing = F.when(~has_m & ~has_u, "both").when(~has_m, "movie").when(~has_u, "user")
