@@ -87,17 +87,19 @@ def prepare_training_data(
     probe_lines: DataFrame,
     qualifying_lines: DataFrame,
     out_dir: str,
-    text: bool = True,
+    text: bool = False,
     check_leakage: bool = True,
 ) -> DataFrame:
     """Raw movie files, probe and qualifying blocks in; ratings, probe, qualifying set and training set out.
 
     The block files are validated first, so malformed block lines fail the
     job before anything is written; malformed rating lines fail the first
-    write.  The probe is labelled before anything is removed.  With ``text``
-    the ratings and the training set are also written as per-movie
-    ``mv_<id>.txt`` files and the labelled probe as ``movie,user,rating``
-    lines.  Returns the training set T read back from its folder.
+    write.  The probe is labelled before anything is removed.  Every output
+    is Parquet; with ``text`` the ratings and the training set are also
+    written as per-movie ``mv_<id>.txt`` files and the labelled probe as
+    ``movie,user,rating`` lines, for jobs that pick rating files by name
+    (two more full writes, so off by default).  Returns the training set T
+    read back from its folder.
     """
     paths = PreparedPaths(out_dir.rstrip("/"))
     probe_pairs = ingest_probe_blocks(probe_lines)
@@ -120,7 +122,7 @@ def prepare_training_data(
 
 
 def prepare_from_text_files(
-    spark: SparkSession, movie_folder: str, probe_path: str, qualifying_path: str, out_dir: str, text: bool = True
+    spark: SparkSession, movie_folder: str, probe_path: str, qualifying_path: str, out_dir: str, text: bool = False
 ) -> DataFrame:
     """The preparation job starting from raw text: a folder of movie files, probe.txt and qualifying.txt.
 

@@ -56,8 +56,8 @@ def test_prepare_and_filter_jobs(spark, small, tmp_path):
     out = str(tmp_path / "prep")
     args = (tables.movie_file_lines(spark, small), tables.probe_lines(spark, small), tables.qualifying_lines(spark, small))
     cols = COLS + ["line_no"]
-    first = multiset(prepare.prepare_training_data(spark, *args, out), cols)
-    t = prepare.prepare_training_data(spark, *args, out)
+    first = multiset(prepare.prepare_training_data(spark, *args, out, text=True), cols)
+    t = prepare.prepare_training_data(spark, *args, out, text=True)
     expected = jobs.training_set(spark, small)
     assert first == multiset(expected, cols) == multiset(t, cols)
     p = spark.read.parquet(f"{out}/labelled_probe")
