@@ -53,3 +53,16 @@ def test_tables_in_many_files_are_not_spread(spark, small, tmp_path):
     df = tables.read_table(spark, folder, tables.MOVIE_FILE_LINES)
     assert "InMemoryRelation" not in df._jdf.queryExecution().optimizedPlan().toString()
     assert "Repartition" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_labelling_aggregates_before_joining(spark, small):
+    p = jobs.labelled_probe(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" not in p
+    assert "min_by(rating" in p
+
+
+def test_small_vector_sides_are_broadcast(spark, small):
+    df = jobs.scored_probe(spark, small)
+    df.write.format("noop").mode("overwrite").save()
+    p = plan(df)
+    assert p.count("BroadcastHashJoin") >= 2 or p.count("BroadcastExchange") >= 2
