@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingflow.llm import line_quality
+from pyspark.sql import functions as F
+
+from ratingflow.llm import chunk_dedup, line_quality
 from ratingflow.llm.documents import read_documents
 
 
@@ -10,3 +12,32 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Word statistics of every document and whether it passes the base rules and the line-frequency rule."""
     df = line_quality.judge(read_documents(spark, folder))
     return df.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "depleted", "removed_chars")
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the byte spans that repeat elsewhere and the text that stays without them."""
+    df = chunk_dedup.cut_repeats(read_documents(spark, folder))
+    removed = F.expr("aggregate(removed, 0L, (n, x) -> n + x.stop - x.start)")
+    return df.select("row.doc_id", F.octet_length("row.text").cast("long").alias("n_bytes"), removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), "removed", F.col("kept_text").alias("text"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near duplicates of every document, named by the least doc_id in it."""
+    docs = read_documents(spark, folder)
+    classes = near_duplicates.near_duplicates(docs).dropDuplicates(["uid"])
+    rows = docs.select(row_id().alias("uid"), "doc_id").join(classes, "uid")
+    heads = rows.groupBy("class_uid").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
+    return rows.join(heads, "class_uid").select("doc_id", "class_id", "class_size")
+
+
+def varied_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document with one in ten merges dropped, and whether they decode to its text."""
+    model = tokenizer_path(PIECES, tokenizers)
+    df = merge_dropout.decode(merge_dropout.encode(read_documents(spark, folder), model), model)
+    return df.select("row.doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.expr("decoded <=> row.text").alias("restored"))
+
+
+def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted domain probabilities of every document and its rate in a mix of the target shares."""
+    df = mixing.mixed_rates(read_documents(spark, folder), read_labels(spark, folder))
+    return df.select("doc_id", "tokens", *[F.get("p", F.lit(k)).alias(f"p_{d}") for k, d in enumerate(mixing.DOMAINS)], "rate")
