@@ -1,11 +1,23 @@
 """The operators applied to a folder of tables, each as a function of (spark, folder)."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingflow.llm import chunk_dedup, line_quality
-from ratingflow.llm.documents import read_documents
+from ratingflow.llm import chunk_dedup, line_quality, merge_dropout, mixing, near_duplicates
+from ratingflow.llm.documents import read_documents, row_id
+
+PIECES = "piece_bpe_32k.model"
+
+
+def tokenizer_path(name: str, folder: str | None = None) -> str:
+    """A file in the folder of tokenizers, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def read_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
