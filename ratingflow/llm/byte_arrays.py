@@ -63,8 +63,8 @@ class TextRun:
         return self.data[self.bounds[i] : self.bounds[i + 1]].tobytes()
 
 
-def text_runs(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = RUN_BYTES) -> Iterator[TextRun]:
-    """Cut batches into runs of at most ``limit`` text bytes; a longer text stands alone.  A null text is empty."""
+def text_runs(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = RUN_BYTES, rows: int = 1 << 20) -> Iterator[TextRun]:
+    """Cut batches into runs of at most ``limit`` text bytes and ``rows`` rows; a longer text stands alone.  A null text is empty."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -74,7 +74,7 @@ def text_runs(batches: Iterable[pa.RecordBatch], column: str = "text", limit: in
         data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
         start = 0
         while start < len(texts):
-            stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + limit, "right")) - 1)
+            stop = min(start + rows, max(start + 1, int(np.searchsorted(bounds, bounds[start] + limit, "right")) - 1))
             yield TextRun(batch.slice(start, stop - start), data[bounds[start] : bounds[stop]], bounds[start : stop + 1] - bounds[start])
             start = stop
 

@@ -120,7 +120,7 @@ def cut_repeats(docs: DataFrame, rules: ChunkRules = ChunkRules()) -> DataFrame:
             )
 
     rows = packed(docs).join(repeated_chunks(docs, rules), "uid", "left").select(F.col("row.text").alias("text"), "numbers", "row")
-    span = T.StructType().add("start", "int").add("stop", "int")
+    span = T.StructType().add("start", "integer").add("stop", "integer")
     return rows.mapInArrow(remove, T.StructType().add("row", docs.schema).add("kept_text", "string").add("removed", T.ArrayType(span)))
 
 

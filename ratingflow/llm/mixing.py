@@ -53,7 +53,7 @@ def fit_domains(docs: DataFrame, labels: DataFrame, rules: MixRules = MixRules()
     The sample is taken from the labels, before any text is read, and is bounded, so
     it is broadcast.
     """
-    known = labels.where("doc_id is not null and (quality is not null or toxic is not null)").select("doc_id", domain().alias("label"))
+    known = labels.where("doc_id is not null and (quality is not null or toxic = 1)").select("doc_id", domain().alias("label"))
     known = known.orderBy(F.xxhash64("doc_id"), "label").limit(rules.training_rows)
     rows = _features(docs, rules).join(F.broadcast(known), "doc_id").select("features", "label").repartition(12).persist()
     try:

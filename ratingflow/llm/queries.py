@@ -5,10 +5,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingflow.llm import chunk_dedup, line_quality, merge_dropout, mixing, near_duplicates
+from ratingflow.llm import bit_planes, chunk_dedup, fingerprints, language_codes, line_quality, merge_dropout, mixing, near_duplicates, ngram_model
 from ratingflow.llm.documents import read_documents, row_id
+from ratingflow.session import new_run_dir
 
 PIECES = "piece_bpe_32k.model"
+WORDS = "word_bpe_49k.json"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -53,3 +55,27 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted domain probabilities of every document and its rate in a mix of the target shares."""
     df = mixing.mixed_rates(read_documents(spark, folder), read_labels(spark, folder))
     return df.select("doc_id", "tokens", *[F.get("p", F.lit(k)).alias(f"p_{d}") for k, d in enumerate(mixing.DOMAINS)], "rate")
+
+
+def token_files(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Ids of every document written as bit planes, and their places and checksums as read back from the files."""
+    out = new_run_dir(spark, "token-files")
+    bit_planes.write_ids(read_documents(spark, folder), tokenizer_path(WORDS, tokenizers), out)
+    return bit_planes.read_ids(spark, out)
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document; a third of them take no part in learning."""
+    docs = read_documents(spark, folder).withColumn("held_out", language_codes.held_out(3, 1))
+    return language_codes.identify(docs, language_codes.fit(docs.where("not held_out and doc_id is not null")))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of every document under a model of word pairs; a seventh of the documents take no part in learning."""
+    docs = read_documents(spark, folder).withColumn("held_out", language_codes.held_out(7, 2))
+    return ngram_model.score(docs, ngram_model.fit(docs.where("not held_out"), new_run_dir(spark, "ngram-model")))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike they and the next document are."""
+    return fingerprints.compare_with_edited(read_documents(spark, folder))
