@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.llm.byte_arrays import FOLDED_VALUES, SpanHashes, TextRun, mix, text_runs, word_spans
-from ratingflow.llm.shared_files import map_array, save_array, unique_name
+from ratingflow.llm.hash_tables import GATHERED, Table, merged, rows_by_shard, shard_count, stored_table, summed
+from ratingflow.llm.shared_files import save_array, unique_name
 
 END, BEGIN = np.uint64(0xE2D0FE1585A63EC6), np.uint64(0xBE617A5A96F7A1C3)
-# Pairs that a task gathers before it sorts and sends them.
-GATHERED = 6_000_000
+
 
 
 def tokens(run: TextRun) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -40,58 +40,6 @@ def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0x9E3779B97F4A7C15) + words)
 
 
-def summed(keys: np.ndarray, values: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Distinct keys in order, and the sums of their values."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, int)
-    return keys[first], [np.add.reduceat(v[order], first) if len(first) else v[:0] for v in values]
-
-
-class Table:
-    """Sorted hash arrays in shards, with value columns of given types."""
-
-    def __init__(self, columns: dict[str, str], shards: list[dict | None]):
-        self.columns, self.shards = columns, shards
-        self._open: dict[int, list[np.ndarray]] = {}
-
-    def __getstate__(self) -> dict:
-        return {"columns": self.columns, "shards": self.shards, "_open": {}}
-
-    def find(self, keys: np.ndarray) -> list[np.ndarray]:
-        """The values of each key; zeros where it is missing."""
-        distinct, back = np.unique(keys, return_inverse=True)
-        out = [np.zeros(len(distinct), kind) for kind in self.columns.values()]
-        bits = len(self.shards).bit_length() - 1
-        edges = np.searchsorted(distinct, np.arange(1, len(self.shards), dtype=np.uint64) << np.uint64(64 - bits)) if bits else []
-        for k, (a, b) in enumerate(zip([0, *edges], [*edges, len(distinct)])):
-            if a == b or not self.shards[k]:
-                continue
-            if k not in self._open:
-                self._open[k] = [map_array(self.shards[k]["path"] + "-" + c, t) for c, t in {"key": "<u8", **self.columns}.items()]
-            held, *values = self._open[k]
-            at = np.minimum(np.searchsorted(held, distinct[a:b]), len(held) - 1)
-            hit = held[at] == distinct[a:b]
-            for column, value in zip(out, values):
-                column[a:b][hit] = value[at[hit]]
-        return [x[back] for x in out]
-
-
-def rows_by_shard(keys: np.ndarray, values: list[np.ndarray], n_shards: int) -> pa.RecordBatch:
-    """One row for each shard that has keys: the keys and values as bytes."""
-    bits = n_shards.bit_length() - 1
-    edges = np.searchsorted(keys, np.arange(1, n_shards, dtype=np.uint64) << np.uint64(64 - bits)) if bits else []
-    parts = [(k, a, b) for k, (a, b) in enumerate(zip([0, *edges], [*edges, len(keys)])) if a < b]
-    arrays = [pa.array([k for k, _, _ in parts], pa.int32())]
-    arrays += [pa.array([x[a:b].tobytes() for _, a, b in parts], pa.binary()) for x in (keys, *values)]
-    return pa.record_batch(arrays, names=["shard", "key", *(f"v{i}" for i in range(len(values)))])
-
-
-def _merged(group: pa.Table, kinds: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
-    keys = np.frombuffer(b"".join(group.column("key").to_pylist()), "<u8")
-    return summed(keys, [np.frombuffer(b"".join(group.column(f"v{i}").to_pylist()), t).astype("f8" if t[1] == "f" else "i8") for i, t in enumerate(kinds)])
-
-
 def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
     """What is taken from counts of one, two, and three or more, by how many there are of each.
 
@@ -135,7 +83,7 @@ def fit(docs: DataFrame, folder: str, n_shards: int | None = None) -> PairModel:
     The tables go to ``folder``, which all executors share.  The number of shards, a power of two,
     follows the number of input splits, so that a shard stays small as the input grows.
     """
-    n_shards = n_shards or 1 << max(3, (2 * docs.rdd.getNumPartitions()).bit_length())
+    n_shards = n_shards or shard_count(docs)
     texts = docs.select("text")
 
     def count_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +103,7 @@ def fit(docs: DataFrame, folder: str, n_shards: int | None = None) -> PairModel:
         return rows_by_shard(keys, [n.astype("<u4")], n_shards)
 
     def store_pairs(group: pa.Table) -> pa.Table:
-        keys, (n,) = _merged(group, ["<u4"])
+        keys, (n,) = merged(group, ["<u4"])
         path = unique_name(folder, "pairs")
         save_array(path + "-key", keys)
         save_array(path + "-count", np.minimum(n, 2**32 - 1).astype("<u4"))
@@ -163,7 +111,7 @@ def fit(docs: DataFrame, folder: str, n_shards: int | None = None) -> PairModel:
 
     made = texts.mapInArrow(count_pairs, "shard int, key binary, v0 binary").groupBy("shard")
     made.applyInArrow(store_pairs, "shard int, path string, n bigint, n1 bigint, n2 bigint, n3 bigint, n4 bigint").write.parquet(f"{folder}/pairs")
-    found, pairs = _table(docs, f"{folder}/pairs", {"count": "<u4"}, n_shards)
+    found, pairs = stored_table(docs.sparkSession, f"{folder}/pairs", {"count": "<u4"}, n_shards)
     of_pairs = discounts(*(sum(r[f"n{k}"] for r in found) for k in (1, 2, 3, 4)))
 
     # A pair that occurs c times is met c times below: each adds 1 / c of a distinct pair.
@@ -194,7 +142,7 @@ def fit(docs: DataFrame, folder: str, n_shards: int | None = None) -> PairModel:
         return rows_by_shard(keys, [v.astype(t) for v, t in zip(values, kinds)], n_shards)
 
     def store_words(group: pa.Table) -> pa.Table:
-        keys, (n, w1, w2, w3, b1, b2, b3) = _merged(group, kinds)
+        keys, (n, w1, w2, w3, b1, b2, b3) = merged(group, kinds)
         continuations = np.rint(w1 + w2 / 2 + w3)
         d1, d2, d3 = of_pairs
         mass = d1 * b1 + d2 * b2 / 2 + d3 * np.rint(b3)
@@ -207,7 +155,7 @@ def fit(docs: DataFrame, folder: str, n_shards: int | None = None) -> PairModel:
     columns = ", ".join(f"v{i} binary" for i in range(len(kinds)))
     made = texts.mapInArrow(count_words, f"shard int, key binary, {columns}").groupBy("shard")
     made.applyInArrow(store_words, "shard int, path string, n bigint, tokens bigint, pairs bigint, n1 bigint, n2 bigint, n3 bigint, n4 bigint").write.parquet(f"{folder}/words")
-    found, words = _table(docs, f"{folder}/words", {"count": "<i8", "continuations": "<f8", "mass": "<f8"}, n_shards)
+    found, words = stored_table(docs.sparkSession, f"{folder}/words", {"count": "<i8", "continuations": "<f8", "mass": "<f8"}, n_shards)
     n1, n2, n3, n4 = (sum(r[f"n{k}"] for r in found) for k in (1, 2, 3, 4))
     n_words, n_tokens, n_pairs = (sum(r[k] for r in found) for k in ("n", "tokens", "pairs"))
     of_words = discounts(n1, n2, n3, n4)
@@ -215,12 +163,6 @@ def fit(docs: DataFrame, folder: str, n_shards: int | None = None) -> PairModel:
     return PairModel(pairs, words, n_tokens, n_words, n_pairs, of_pairs, of_words, backoff)
 
 
-def _table(docs: DataFrame, path: str, columns: dict[str, str], n_shards: int) -> tuple[list, Table]:
-    found = docs.sparkSession.read.parquet(path).collect()
-    by_shard = {r["shard"]: {"path": r["path"]} for r in found}
-    return found, Table(columns, [by_shard.get(k) for k in range(n_shards)])
-
-
 def score(docs: DataFrame, model: PairModel) -> DataFrame:
     """``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` of every row.
 

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingflow.llm import bit_planes, chunk_dedup, fingerprints, language_codes, line_quality, merge_dropout, mixing, near_duplicates, ngram_model
+from ratingflow.llm import bit_planes, chunk_dedup, fingerprints, language_codes, line_quality, merge_dropout, mixing, near_duplicates, ngram_model, repeated_substrings
 from ratingflow.llm.documents import read_documents, row_id
 from ratingflow.session import new_run_dir
 
@@ -79,3 +79,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, and how alike they and the next document are."""
     return fingerprints.compare_with_edited(read_documents(spark, folder))
+
+
+def without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without the bytes that repeated strings of 200 bytes cover."""
+    return repeated_substrings.without_repeats(read_documents(spark, folder), new_run_dir(spark, "repeated-substrings"))
