@@ -22,7 +22,7 @@ def _col(c) -> Column:
 
 def strip_cr(c) -> Column:
     """Remove one trailing carriage return, as left by CRLF line ends."""
-    return F.regexp_replace(_col(c), "\r$", "")
+    return F.regexp_replace(_col(c), r"\r\z", "")
 
 
 def strip_ws(c, extra: str = "") -> Column:
@@ -114,9 +114,14 @@ def decimal_text(c) -> Column:
 
     The result always has at least one digit after the point, e.g. ``4.0`` or
     ``3.25``.  Spark's own text form switches to an exponent for very small or
-    large values; those go through a wide decimal and lose trailing zeros.
+    large values; there the point is moved instead, so that no digit is lost.
     """
-    c = _col(c)
     plain = c.cast("string")
-    wide = F.regexp_replace(c.cast("decimal(38,18)").cast("string"), r"(\.[0-9]*?[0-9])0+$", "$1")
-    return F.when(plain.contains("E"), wide).otherwise(plain)
+    size = F.ltrim(plain, F.lit("-"))
+    digits = F.rtrim(F.replace(F.substring_index(size, "E", 1), F.lit("."), F.lit("")), F.lit("0"))
+    power = F.substring_index(size, "E", -1).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    after = F.substr(digits, power + 2)
+    large = F.concat(F.rpad(digits, power + 1, F.lit("0")), F.lit("."), F.when(after == "", "0").otherwise(after))
+    moved = F.concat(F.when(plain.startswith("-"), "-").otherwise(""), F.when(power < 0, small).otherwise(large))
+    return F.when(plain.contains("E"), moved).otherwise(plain)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ratingflow.operators import blocks, holdout, quality, ratings, scoring
 from ratingflow.plans import prepare, qualifying, selection, training
-from ratingflow.session import new_run_dir
+from ratingflow.session import model_store, new_run_dir
 from ratingflow.sources import models, tables, text_files
 
 # The stored model that scoring jobs use unless told otherwise.
@@ -250,7 +250,7 @@ def train_als(spark: SparkSession, folder: str) -> DataFrame:
 def train_or_load(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "train_or_load")
     t = prepare.write_table(spark, training_set(spark, folder), f"{run}/training")
-    stored = training.train_or_load(spark, t, f"{run}/models", training.dataset_fingerprint(t), max_movie_id=None)
+    stored = training.train_or_load(spark, t, model_store(spark), training.dataset_fingerprint(t), max_movie_id=None)
     return spark.createDataFrame([(stored.path, stored.rank, stored.loaded)], "model_path string, rank int, loaded boolean")
 
 
@@ -401,7 +401,7 @@ def _prepared_files(spark: SparkSession, folder: str, run: str) -> prepare.Prepa
 def select_rank_local(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "select_rank_local")
     paths = _prepared_files(spark, folder, run)
-    result = selection.select_rank_from_files(spark, paths.ratings_text, paths.probe_text, f"{run}/models", DEFAULT_MAX_MOVIE_ID)
+    result = selection.select_rank_from_files(spark, paths.ratings_text, paths.probe_text, model_store(spark), DEFAULT_MAX_MOVIE_ID)
     return result.metrics
 
 
@@ -409,7 +409,7 @@ def select_rank_cluster(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "select_rank_cluster")
     paths = _prepared_files(spark, folder, run)
     result = selection.select_rank_from_files(
-        spark, paths.ratings_text, paths.probe_text, f"{run}/models", DEFAULT_MAX_MOVIE_ID, cluster=True
+        spark, paths.ratings_text, paths.probe_text, model_store(spark), DEFAULT_MAX_MOVIE_ID, cluster=True
     )
     return result.metrics
 

@@ -23,19 +23,13 @@ class AlsSettings:
     reg_param: float = 0.01
     seed: int = 42
     # ALS splits users and movies into this many blocks each, which sets the
-    # parallelism of every iteration.  None means the session's default
-    # parallelism (the cluster's task slots), fixed when the model is fitted.
-    num_blocks: int | None = None
+    # parallelism of every iteration.  Learned values depend on it slightly, so it
+    # doesn't follow the size of the cluster; raise it for data too large for ten tasks.
+    num_blocks: int = 10
 
     def with_rank(self, rank: int) -> "AlsSettings":
         return replace(self, rank=rank)
 
-    def resolved(self, spark: SparkSession) -> "AlsSettings":
-        """These settings with the block count fixed for ``spark``."""
-        if self.num_blocks is not None:
-            return self
-        return replace(self, num_blocks=max(2, spark.sparkContext.defaultParallelism))
-
 
 def als_estimator(settings: AlsSettings) -> ALS:
     return ALS(
@@ -56,7 +50,6 @@ def als_estimator(settings: AlsSettings) -> ALS:
 
 def fit_als(training: DataFrame, settings: AlsSettings = AlsSettings()) -> ALSModel:
     """Fit ALS on (movie, user, rating) rows; repeated rows count each time."""
-    settings = settings.resolved(training.sparkSession)
     triples = training.select(
         F.col("movie_id").cast("int").alias("movie_id"),
         F.col("user_id").cast("int").alias("user_id"),
@@ -116,7 +109,6 @@ def train_or_load(
     are always read back from the store, so a reload returns exactly what a
     fresh fit stored.
     """
-    settings = settings.resolved(spark)
     key = {
         "dataset_id": dataset_id,
         "max_movie_id": max_movie_id,

@@ -32,3 +32,8 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/ratingflow/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def model_store(spark: SparkSession) -> str:
+    """The folder of models that later runs reuse: under the configured shared folder itself, not the part of it that one session has."""
+    return f"{(spark.conf.get('spark.checkpoint.dir', None) or shared_dir(spark)).rstrip('/')}/ratingflow/models"

@@ -221,7 +221,7 @@ def find_complete(spark: SparkSession, store_dir: str, key: dict) -> str | None:
     """Path of a complete stored model whose marker matches ``key`` exactly, else None."""
     markers = complete_models(spark, store_dir)
     cond = F.lit(True)
-    for name in ("dataset_id", "max_movie_id", "rank", "max_iter", "reg_param", "seed", "num_blocks"):
+    for name in ("dataset_id", "max_movie_id", "rank", "max_iter", "reg_param", "seed"):
         value = key.get(name)
         cond = cond & (F.col(name).isNull() if value is None else (F.col(name) == F.lit(value)))
     hit = markers.where(cond & F.col("dataset_id").isNotNull()).orderBy(F.col("saved_at").desc()).select("model_path").limit(1).collect()

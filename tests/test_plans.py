@@ -1,6 +1,5 @@
 """Physical plan checks: filters reach the scan, no Python in the hot path, no whole-file window."""
 
-from ratingflow import schemas
 from ratingflow.operators import ratings
 from ratingflow.plans import jobs
 from ratingflow.sources import tables
@@ -20,7 +19,7 @@ def full_plan(spark, df) -> str:
 
 
 def test_ingest_pushes_name_filter_and_prunes_columns(spark, small):
-    raw = spark.read.schema(schemas.FILE_LINES).parquet(tables.table_path(small, tables.MOVIE_FILE_LINES))
+    raw = tables.movie_file_lines(spark, small)
     p = full_plan(spark, ratings.ingest_movie_files(raw))
     for pushed in ("StringStartsWith(file_name,mv_)", "StringEndsWith(file_name,.txt)", "Not(StringContains(line,:))"):
         assert pushed in p
@@ -40,19 +39,17 @@ def test_block_fill_window_is_partitioned_by_bucket(spark, small):
     assert windows and all("_bucket" in ln for ln in windows)
 
 
-def test_metadata_scan_reads_only_needed_columns(spark, small):
-    p = plan(jobs.project_triples(spark, small))
-    assert "ReadSchema: struct<file_name:string,line_no:bigint,line:string>" in p or "ReadSchema: struct<file_name:string,line:string>" in p
+def test_rating_lines_are_read_without_other_columns(spark, small):
+    p = full_plan(spark, tables.movie_file_lines(spark, small).select("line"))
+    assert "ReadSchema: struct<line:string>" in p
 
 
-def test_tables_in_many_files_are_not_spread(spark, small, tmp_path):
-    slots = spark.sparkContext.defaultParallelism
-    raw = spark.read.parquet(tables.table_path(small, tables.MOVIE_FILE_LINES))
-    folder = str(tmp_path / "many")
-    raw.repartition(slots + 1).write.parquet(f"{folder}/{tables.MOVIE_FILE_LINES}.parquet")
-    df = tables.read_table(spark, folder, tables.MOVIE_FILE_LINES)
-    assert "InMemoryRelation" not in df._jdf.queryExecution().optimizedPlan().toString()
-    assert "Repartition" not in df._jdf.queryExecution().optimizedPlan().toString()
+def test_replaced_table_is_read_afresh(spark, tmp_path):
+    path = tables.table_path(str(tmp_path), tables.PROBE_LINES)
+    rows = [("probe.txt", 0, "1:"), ("probe.txt", 1, "7")]
+    for n in (1, 2):
+        spark.createDataFrame(rows[:n], "file_name string, line_no bigint, line string").coalesce(1).write.mode("overwrite").parquet(path)
+        assert tables.probe_lines(spark, str(tmp_path)).count() == n
 
 
 def test_labelling_aggregates_before_joining(spark, small):
