@@ -4,22 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, rounds: int | None = None) -> DataFrame:
     """The least member of the component of every linked node, as (``node``, ``component``).
 
     ``links`` has (``a``, ``b``) of comparable values.  Each round gives every
     node the least label among its neighbours and then that label's own label,
     so that chains shorten by doubling.  Rounds are cut off with checkpoints
     in the shared folder; only a count reaches the driver.  Sums over a
-    node with very many links start in the tasks that hold them.
+    node with very many links start in the tasks that hold them.  After a given
+    number of ``rounds``, nodes of one label are in one component, which may still have several.
     """
     edges = links.where("a != b").select("a", "b").union(links.where("a != b").select("b", "a")).distinct().checkpoint()
     labels = edges.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")).checkpoint()
-    while True:
+    while rounds is None or rounds > 0:
         near = edges.join(labels, edges.b == labels.node).groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near"))
         lower = labels.join(near, "node").select("node", F.least("component", "near").alias("to"), F.col("component").alias("was"))
         jump = labels.select(F.col("node").alias("to"), F.col("component").alias("jumped"))
         after = lower.join(jump, "to").select("node", F.least("to", "jumped").alias("component"), (F.least("to", "jumped") < F.col("was")).alias("changed")).checkpoint()
         labels = after.select("node", "component")
         if not after.where("changed").limit(1).count():
-            return labels
+            break
+        rounds = None if rounds is None else rounds - 1
+    return labels

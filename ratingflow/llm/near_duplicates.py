@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.llm.byte_arrays import SpanHashes, TextRun, mix, shingles, text_runs, word_spans
@@ -102,7 +102,7 @@ def band_keys(times: np.ndarray, bands: int) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, rules: NearRules = NearRules()) -> DataFrame:
-    """``uid``, ``content`` (equal for texts with the same words) and ``bands`` of every row; none for texts without words."""
+    """``uid``, ``content`` (equal for texts with the same words), ``size`` (shingles) and ``bands`` of every row; no bands for texts without words."""
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in text_runs(batches):
@@ -111,9 +111,29 @@ def signatures(docs: DataFrame, rules: NearRules = NearRules()) -> DataFrame:
             worded = np.bincount(owner, minlength=len(run)) > 0
             offsets = np.concatenate([[0], np.cumsum(np.where(worded, rules.bands, 0))]).astype(np.int32)
             bands = pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[worded].ravel()))
-            yield pa.record_batch([run.column("uid"), pa.array(content.view(np.int64)), bands], names=["uid", "content", "bands"])
+            size = pa.array(np.bincount(owner, weights, len(run)).astype(np.int64))
+            yield pa.record_batch([run.column("uid"), pa.array(content.view(np.int64)), size, bands], names=["uid", "content", "size", "bands"])
 
-    return docs.select(row_id().alias("uid"), "text").mapInArrow(sign, "uid bigint, content bigint, bands array<bigint>")
+    return docs.select(row_id().alias("uid"), "text").mapInArrow(sign, "uid bigint, content bigint, size bigint, bands array<bigint>")
+
+
+def own_shingles(texts: DataFrame, rules: NearRules = NearRules()) -> DataFrame:
+    """``uid`` and ``own`` of the texts (``uid``, ``text``) with shingles that no other of them has: the number of those shingles."""
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in text_runs(batches):
+            owner, items, weights, _ = weighted_shingles(run, rules.words)
+            yield pa.record_batch([run.column("uid").take(pa.array(owner)), pa.array(items.view(np.int64)), pa.array(weights)], names=["uid", "item", "weight"])
+
+    items = texts.mapInArrow(cut, "uid bigint, item bigint, weight bigint")
+    single = items.groupBy("item").agg(F.min("uid").alias("uid"), F.max("uid").alias("last"), F.max("weight").alias("weight")).where("uid = last")
+    return single.groupBy("uid").agg(F.sum("weight").alias("own"))
+
+
+def could_be_near(other: str, rules: NearRules) -> Column:
+    """Whether a text and the one in the struct ``other`` can reach the similarity, given how many shingles each may share."""
+    most = F.least("shareable", f"{other}.shareable")
+    return most * (1 + rules.min_similarity) >= (F.col("size") + F.col(f"{other}.size")) * rules.min_similarity - 1e-6
 
 
 def similarity(left: TextRun, right: TextRun, size: int) -> np.ndarray:
@@ -141,10 +161,10 @@ def verified(pairs: DataFrame, docs: DataFrame, rules: NearRules) -> DataFrame:
                 near = similarity(part, right, rules.words) >= rules.min_similarity
                 yield right.batch.select(["a", "b"]).filter(pa.array(near))
 
-    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("uid"))
     texts = docs.select(row_id().alias("uid"), "text").join(pairs.select(F.explode(F.array("a", "b")).alias("uid")).distinct(), "uid").dropDuplicates(["uid"])
-    both = ends.join(texts, "uid")
-    both = both.where("uid = a").select("a", "b", F.col("text").alias("text_a")).join(both.where("uid = b").select("a", "b", F.col("text").alias("text_b")), ["a", "b"])
+    # One text of a pair travels with it; the other joins where the pair is compared.
+    both = pairs.join(texts.select(F.col("uid").alias("b"), F.col("text").alias("text_b")), "b").join(texts.select(F.col("uid").alias("a"), F.col("text").alias("text_a")), "a")
+    both = both.select("a", "b", "text_a", "text_b")
     return both.mapInArrow(compare, "a bigint, b bigint")
 
 
@@ -154,39 +174,54 @@ def near_duplicates(docs: DataFrame, rules: NearRules = NearRules()) -> DataFram
     Texts with the same words are one text from the start.  In each band's
     bucket all members are first compared with one leader, the same for most
     buckets of a group of copies, so a group of n texts costs about n
-    comparisons.  Where a bucket still holds texts of different classes, a
-    second leader follows, and then the remaining pairs between the bucket's largest
-    class and the others, and among those, so that no link is lost.
+    comparisons.  For buckets that still hold texts of different classes, the
+    shingles that only one text has are counted: they bound how similar it can be
+    to any other.  The next leader is the text with the least share of them,
+    which in a group of edited copies is the one closest to all.  Then follow the
+    remaining pairs between the bucket's largest class and the others, and among
+    those, as far as the bound allows, so that no link is lost.
     Texts without words are one class.
     """
     signed = signatures(docs, rules).checkpoint()
     texts = signed.groupBy("content").agg(F.min("uid").alias("text_uid"))
-    members = signed.join(texts, "content").where("uid = text_uid").dropDuplicates(["uid"]).select("uid", F.explode("bands").alias("bucket"))
+    members = signed.join(texts, "content").where("uid = text_uid").dropDuplicates(["uid"])
+    members = members.select("uid", "size", F.col("size").alias("shareable"), F.explode("bands").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = members.join(sizes, "bucket").checkpoint()
     links = None
+    text = F.struct("uid", "class_uid", "size", "shareable")
     open_members = members.withColumn("class_uid", F.col("uid"))
     for turn in range(rules.leader_rounds + 1):
         if turn < rules.leader_rounds:
-            leader = F.min(F.struct(F.xxhash64("uid", F.lit(turn)).alias("order"), "uid", "class_uid")).alias("leader")
-            pairs = open_members.join(open_members.groupBy("bucket").agg(leader), "bucket").where("class_uid != leader.class_uid")
-            pairs = pairs.select(F.least("uid", "leader.uid").alias("a"), F.greatest("uid", "leader.uid").alias("b"))
+            order = F.struct((1 - F.col("shareable") / F.col("size")).alias("own_share"), F.xxhash64("uid", F.lit(turn)).alias("tie"))
+            leaders = open_members.groupBy("bucket").agg(F.min_by(text, order).alias("other"))
+            pairs = open_members.join(leaders, "bucket").where((F.col("class_uid") != F.col("other.class_uid")) & could_be_near("other", rules))
         else:
             counts = open_members.groupBy("bucket", "class_uid").agg(F.count("*").alias("n"))
             largest = counts.groupBy("bucket").agg(F.max(F.struct("n", "class_uid")).alias("top"))
-            few = open_members.join(largest, "bucket").where("class_uid != top.class_uid")
-            few = few.select("bucket", F.col("uid").alias("other"), F.col("class_uid").alias("other_class"), F.col("top.class_uid").alias("top_class"))
+            few = open_members.join(largest, "bucket").where("class_uid != top.class_uid").select("bucket", text.alias("other"), F.col("top.class_uid").alias("top_class"))
             # A pair outside the largest class comes up from both sides; once is enough.
-            pairs = open_members.join(few, "bucket").where("class_uid != other_class and (class_uid = top_class or uid < other)")
-            pairs = pairs.select(F.least("uid", "other").alias("a"), F.greatest("uid", "other").alias("b"))
+            once = F.expr("class_uid != other.class_uid and (class_uid = top_class or uid < other.uid)")
+            pairs = open_members.join(few, "bucket").where(once & could_be_near("other", rules))
+        pairs = pairs.select(F.least("uid", "other.uid").alias("a"), F.greatest("uid", "other.uid").alias("b"))
         found = verified(pairs.distinct().checkpoint(), docs, rules).checkpoint()
         links = found if links is None else links.union(found)
-        classes = connected_components(links)
-        open_members = members.join(classes.withColumnRenamed("node", "uid"), "uid", "left").select("bucket", "uid", F.coalesce("component", "uid").alias("class_uid"))
+        if turn == rules.leader_rounds:
+            break
+        # Two rounds join the stars around leaders; texts left apart only stay open for longer.
+        classes = connected_components(links, 2)
+        open_members = members.join(classes.withColumnRenamed("node", "uid"), "uid", "left").select(*members.columns, F.coalesce("component", "uid").alias("class_uid"))
         mixed = open_members.groupBy("bucket").agg((F.min("class_uid") != F.max("class_uid")).alias("mixed")).where("mixed").select("bucket")
         open_members = open_members.join(mixed, "bucket").checkpoint()
         if not open_members.limit(1).count():
             break
+        if turn == 0:
+            # Links still to be found are between these texts, so shingles that one of them has alone are in no link.
+            rows = docs.select(row_id().alias("uid"), "text").join(open_members.select("uid").distinct(), "uid").dropDuplicates(["uid"])
+            bounded = open_members.join(own_shingles(rows, rules), "uid", "left").withColumn("shareable", F.col("size") - F.coalesce("own", F.lit(0)))
+            open_members = bounded.where(F.col("shareable") >= F.col("size") * rules.min_similarity - 1e-6).drop("own").checkpoint()
+            members = open_members.drop("class_uid")
+    classes = connected_components(links)
     by_text = texts.join(classes, texts.text_uid == classes.node, "left").select("content", F.coalesce("component", "text_uid").alias("class_uid"))
     return signed.select("uid", "content").join(by_text, "content").select("uid", "class_uid", "content")
 

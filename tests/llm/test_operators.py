@@ -231,3 +231,28 @@ def test_empty_tables(spark, empty):
         bit_planes.read_ids(spark, folder),
     ):
         assert df.count() == 0
+
+
+def test_edited_copies_keep_every_link(spark):
+    """Copies of one made-up text with few or many changed words, where many pairs lie just below the similarity."""
+    rng = np.random.default_rng(3)
+    base = [f"w{i}" for i in range(160)]
+    texts = []
+    for i in range(60):
+        words = list(base)
+        for k in rng.choice(160, rng.integers(0, 7), replace=False):
+            words[k] = f"x{i}-{k}"
+        texts.append(" ".join(words))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates.near_duplicates(df).join(df.select(row_id().alias("uid"), "doc_id"), "uid").collect()
+    sets = [{tuple(t.split()[k : k + 5]) for k in range(156)} for t in texts]
+    label = list(range(60))
+    for a in range(60):
+        for b in range(a):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) and label[a] != label[b]:
+                old, new = label[a], label[b]
+                label = [new if x == old else x for x in label]
+    by_class = {}
+    for row in found:
+        by_class.setdefault(row.class_uid, set()).add(row.doc_id)
+    assert sorted(map(sorted, by_class.values())) == sorted(sorted(i for i in range(60) if label[i] == x) for x in set(label))
