@@ -33,9 +33,10 @@ def read_line_files(spark: SparkSession, path: str, name_pattern: str | None = N
     )
     # Row ids are consecutive within a task, so the smallest id of each
     # (file, split) turns an id into the line's offset inside its split.
-    # The table has one row per split: total bytes over the split size.
+    # The table has one row per split (total bytes over the split size), so it
+    # is broadcast and the text itself isn't shuffled.
     firsts = raw.groupBy("file_name", "_start").agg(F.min("_id").alias("_first"))
-    return raw.join(firsts, ["file_name", "_start"]).select(
+    return raw.join(F.broadcast(firsts), ["file_name", "_start"]).select(
         "file_name",
         (F.col("_start") * F.lit(2) + F.col("_id") - F.col("_first")).alias("line_no"),
         "line",

@@ -37,11 +37,12 @@ def write_probe_text(labelled_probe: DataFrame, path: str) -> None:
 def write_ratings_text(ratings: DataFrame, path: str, per_movie: bool = False) -> None:
     """Write ratings as ``movie,user,rating,date`` lines, replacing earlier output.
 
-    With ``per_movie`` each movie gets its own ``movie_id=<id>`` folder.
+    With ``per_movie`` each movie gets its own ``movie_id=<id>`` folder with one
+    file, written by one task.
     """
     lines = ratings.select("movie_id", render_rating_line().alias("value"))
     if per_movie:
-        lines.write.mode("overwrite").partitionBy("movie_id").text(path)
+        lines.repartition("movie_id").write.mode("overwrite").partitionBy("movie_id").text(path)
     else:
         lines.select("value").write.mode("overwrite").text(path)
 

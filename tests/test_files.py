@@ -106,3 +106,10 @@ def test_stream_fails_on_a_malformed_line(spark, tmp_path):
     spark.createDataFrame(rows, "file_name string, line_no bigint, line string").write.parquet(str(tmp_path / "in" / "b0"))
     with pytest.raises(Exception, match="malformed rating line"):
         ingest.ingest_available(spark, str(tmp_path / "in" / "b*"), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+
+
+def test_one_file_per_movie(spark, tmp_path):
+    rows = [(m, u, 3.0, None) for u in range(200) for m in (1, 2, 3)]
+    ratings = spark.createDataFrame(rows, "movie_id int, user_id int, rating double, rated_on date").repartition(4)
+    text_files.write_movie_files(spark, ratings, str(tmp_path / "movies"))
+    assert sorted(p.name for p in (tmp_path / "movies").glob("mv_*")) == ["mv_0000001.txt", "mv_0000002.txt", "mv_0000003.txt"]

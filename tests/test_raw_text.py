@@ -52,3 +52,10 @@ def test_prepare_from_text_files(spark, tmp_path):
     assert sorted((x.movie_id, x.user_id, x.rating) for x in t.collect()) == [
         (1, 10, 3.0), (2, 10, 4.0), (2, 11, 1.0), (3, 12, 5.0), (17770, 12, 3.0)
     ]
+
+
+def test_text_is_not_shuffled(spark, tmp_path, capsys):
+    folder = str(tmp_path / "plan")
+    write_files(folder, MOVIE_FILES)
+    read_line_files(spark, folder).explain()
+    assert "SortMergeJoin" not in (plan := capsys.readouterr().out) and "BroadcastHashJoin" in plan
