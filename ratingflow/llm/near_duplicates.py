@@ -29,6 +29,7 @@ class NearRules:
     30 bands of 5 components miss such a pair with a probability under 10**-5.
     leader_rounds: how often the members of a band's bucket are compared with one of them
     before the pairs that are still in different classes are all compared.
+    sketch_bits: length of the sketches that rule out most of those pairs, a multiple of 64.
     """
 
     words: int = 5
@@ -36,6 +37,7 @@ class NearRules:
     bands: int = 30
     rows: int = 5
     leader_rounds: int = 2
+    sketch_bits: int = 2048
 
 
 def weighted_shingles(run: TextRun, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -136,6 +138,40 @@ def could_be_near(other: str, rules: NearRules) -> Column:
     return most * (1 + rules.min_similarity) >= (F.col("size") + F.col(f"{other}.size")) * rules.min_similarity - 1e-6
 
 
+def parity_sketches(run: TextRun, rules: NearRules) -> np.ndarray:
+    """A row of packed bits for each text: every shingle flips one bit, its repetitions others."""
+    owner, items, weights, _ = weighted_shingles(run, rules.words)
+    row = np.repeat(np.arange(len(items)), weights)
+    repetition = np.arange(len(row)) - np.repeat(np.cumsum(weights) - weights, weights)
+    bit = mix(items[row] + repetition.astype(np.uint64)) % np.uint64(rules.sketch_bits)
+    sketches = np.zeros((len(run), rules.sketch_bits // 64), np.uint64)
+    np.bitwise_xor.at(sketches, (owner[row], (bit >> np.uint64(6)).astype(int)), np.uint64(1) << (bit & np.uint64(63)))
+    return sketches.view(np.int64)
+
+
+def with_sketches(texts: DataFrame, rules: NearRules) -> DataFrame:
+    """``uid`` and ``sketch`` of texts (``uid``, ``text``)."""
+
+    def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in text_runs(batches):
+            bits = parity_sketches(run, rules)
+            offsets = pa.array(np.arange(len(bits) + 1, dtype=np.int32) * bits.shape[1])
+            yield pa.record_batch([run.column("uid"), pa.ListArray.from_arrays(offsets, pa.array(bits.ravel()))], names=["uid", "sketch"])
+
+    return texts.mapInArrow(sketch, "uid bigint, sketch array<bigint>")
+
+
+def differ_little(other: str, rules: NearRules) -> Column:
+    """Whether two sketches differ in no more bits than the shingles in which similar texts may differ.
+
+    A shingle that only one text has flips one bit, so the bits that differ are never more than
+    those shingles and no similar pair is lost.
+    """
+    differing = [F.bit_count(F.col("sketch")[k].bitwiseXOR(F.col(f"{other}.sketch")[k])) for k in range(rules.sketch_bits // 64)]
+    allowed = (F.col("size") + F.col(f"{other}.size")) * ((1 - rules.min_similarity) / (1 + rules.min_similarity)) + 1e-6
+    return sum(differing[1:], differing[0]) <= allowed
+
+
 def similarity(left: TextRun, right: TextRun, size: int) -> np.ndarray:
     """Weighted Jaccard similarity of the texts of two runs, row by row."""
     parts = [weighted_shingles(run, size)[:3] for run in (left, right)]
@@ -179,7 +215,8 @@ def near_duplicates(docs: DataFrame, rules: NearRules = NearRules()) -> DataFram
     to any other.  The next leader is the text with the least share of them,
     which in a group of edited copies is the one closest to all.  Then follow the
     remaining pairs between the bucket's largest class and the others, and among
-    those, as far as the bound allows, so that no link is lost.
+    those, as far as the bound and sketches of the texts left allow. Neither loses a link, and
+    copies edited too much to be near each other don't bring up all their pairs.
     Texts without words are one class.
     """
     signed = signatures(docs, rules).checkpoint()
@@ -197,12 +234,14 @@ def near_duplicates(docs: DataFrame, rules: NearRules = NearRules()) -> DataFram
             leaders = open_members.groupBy("bucket").agg(F.min_by(text, order).alias("other"))
             pairs = open_members.join(leaders, "bucket").where((F.col("class_uid") != F.col("other.class_uid")) & could_be_near("other", rules))
         else:
+            left = docs.select(row_id().alias("uid"), "text").join(open_members.select("uid").distinct(), "uid").dropDuplicates(["uid"])
+            open_members = open_members.join(with_sketches(left, rules).checkpoint(), "uid")
             counts = open_members.groupBy("bucket", "class_uid").agg(F.count("*").alias("n"))
             largest = counts.groupBy("bucket").agg(F.max(F.struct("n", "class_uid")).alias("top"))
-            few = open_members.join(largest, "bucket").where("class_uid != top.class_uid").select("bucket", text.alias("other"), F.col("top.class_uid").alias("top_class"))
+            few = open_members.join(largest, "bucket").where("class_uid != top.class_uid").select("bucket", F.struct("uid", "class_uid", "size", "shareable", "sketch").alias("other"), F.col("top.class_uid").alias("top_class"))
             # A pair outside the largest class comes up from both sides; once is enough.
             once = F.expr("class_uid != other.class_uid and (class_uid = top_class or uid < other.uid)")
-            pairs = open_members.join(few, "bucket").where(once & could_be_near("other", rules))
+            pairs = open_members.join(few, "bucket").where(once & could_be_near("other", rules) & differ_little("other", rules))
         pairs = pairs.select(F.least("uid", "other.uid").alias("a"), F.greatest("uid", "other.uid").alias("b"))
         found = verified(pairs.distinct().checkpoint(), docs, rules).checkpoint()
         links = found if links is None else links.union(found)

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from ratingflow.llm import (
     ngram_model,
     repeated_substrings,
 )
+from ratingflow.llm.byte_arrays import text_runs
 from ratingflow.llm.documents import row_id
 from ratingflow.llm.queries import PIECES, WORDS, tokenizer_path
 from ratingflow.session import new_run_dir
@@ -120,6 +122,20 @@ def test_bag_min_hash_is_unbiased():
     assert abs((times[0] == times[1]).mean() - np.minimum(a, b).sum() / np.maximum(a, b).sum()) < 0.04
 
 
+def test_sketches_never_differ_in_more_bits_than_the_texts_in_shingles():
+    rules = near_duplicates.NearRules(sketch_bits=128)
+    rng = np.random.default_rng(2)
+    texts = ["", "a", "a a a a a a a a"] + [" ".join(rng.choice(list("abc"), n)) for n in rng.integers(5, 200, 40)]
+    run = next(text_runs([pa.record_batch([pa.array(texts)], names=["text"])]))
+    sketches = near_duplicates.parity_sketches(run, rules).view(np.uint8)
+    bags = [Counter(" ".join(w[k : k + 5]) for k in range(max(len(w) - 4, min(len(w), 1)))) for w in map(str.split, texts)]
+    for a in range(len(texts)):
+        for b in range(a + 1):
+            shingles = sum(((bags[a] - bags[b]) + (bags[b] - bags[a])).values())
+            bits = int(np.unpackbits(sketches[a] ^ sketches[b]).sum())
+            assert bits <= shingles and (shingles > 12 or bits >= shingles - 8)
+
+
 def test_components_of_a_chain(spark):
     links = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).where("a != 20")
     found = {r.node: r.component for r in components.connected_components(links).collect()}
