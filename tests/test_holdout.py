@@ -1,3 +1,5 @@
+import pytest
+
 from ratingflow.operators import blocks, holdout, ratings
 from tests.fixtures import MOVIE_FILES, PROBE
 
@@ -25,6 +27,16 @@ def test_remove_holdout_covers_every_movie(lines):
     assert removed.count() + t.count() == r.count()
 
 
+def test_leaked_pairs_are_found(lines):
+    r, _, p, t = split(lines)
+    holdout.assert_no_leakage(t, p)
+    one_leak = t.unionByName(r.where("movie_id = 2 and user_id = 13"), allowMissingColumns=True)
+    assert [(x.movie_id, x.user_id) for x in holdout.holdout_leakage_check(one_leak, p).collect()] == [(2, 13)]
+    assert {(x.movie_id, x.user_id) for x in holdout.holdout_leakage_check(r, p).collect()} == {(1, 11), (1, 12), (2, 13), (17770, 10)}
+    with pytest.raises(ValueError, match=r"\(2, 13\)"):
+        holdout.assert_no_leakage(one_leak, p)
+
+
 def test_index_and_semi_join(lines):
     r, q, p, _ = split(lines)
     index = {x.movie_id: x.user_ids for x in holdout.holdout_users_by_movie(p).collect()}
