@@ -102,35 +102,48 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def frequent_lines(docs: DataFrame, limits: LineLimits = LineLimits()) -> DataFrame:
+def frequent_lines(docs: DataFrame, limits: LineLimits = LineLimits(), salts: int = 8) -> DataFrame:
     """The lines over their host's limit as (``host``, ``norm``, ``first``: the row that keeps the line).
 
-    A document counts by the least hash among its lines, which copies and most
-    near copies of it share, so a document copied many times does not turn
-    its own lines into boilerplate.  The distinct count goes by line and
-    document first, so a line held by a third of all documents spreads over
-    all tasks.
+    Rows are counted first; only a line in more than ``max_documents`` rows can be over the
+    limit.  A document then counts by the least hash among its other lines, which
+    no menu or footer decides and which its near copies mostly share, or by all of
+    its lines where it has no others.  So a document copied many times does not
+    turn its own lines into boilerplate.
     """
-    lines = _lines(docs).withColumn("document", F.array_min("lines"))
-    hosts = lines.groupBy("host").agg(F.approx_count_distinct("document", 0.02).alias("documents"))
-    each = lines.select("uid", "host", "document", F.explode(F.array_distinct("lines")).alias("norm"))
-    counts = each.where(F.col("norm") != F.xxhash64(F.lit(""))).groupBy("host", "norm").agg(F.count_distinct("document").alias("n"), F.min("uid").alias("first"))
+    norm = F.explode(F.array_distinct("lines")).alias("norm")
+    lines = _lines(docs).select("uid", "host", F.xxhash64("lines").alias("whole"), norm).where(F.col("norm") != F.xxhash64(F.lit("")))
+    common = lines.groupBy("host", "norm").agg(F.count("*").alias("n"), F.min("uid").alias("first")).where(F.col("n") > limits.max_documents)
+    each = _salted(lines, salts).join(_for_each_salt(common.drop("n"), salts), ["host", "norm", "salt"], "left")
+    documents = each.groupBy("host", "uid").agg(
+        F.coalesce(F.min(F.when(F.col("first").isNull(), F.col("norm"))), F.min("whole")).alias("document"),
+        F.collect_set(F.when(F.col("first").isNotNull(), F.struct("norm", "first"))).alias("common"),
+    )
+    hosts = documents.groupBy("host").agg(F.approx_count_distinct("document", 0.02).alias("documents"))
+    counts = documents.select("host", "document", F.explode("common").alias("line")).groupBy("host", "line").agg(F.count_distinct("document").alias("n"))
     over = counts.where(F.col("n") > limits.max_documents).join(hosts, "host")
-    return over.where(F.col("n") > F.col("documents") * limits.max_share).select("host", "norm", "first")
+    return over.where(F.col("n") > F.col("documents") * limits.max_share).select("host", "line.norm", "line.first")
+
+
+def _salted(lines: DataFrame, salts: int) -> DataFrame:
+    return lines.withColumn("salt", F.pmod("uid", F.lit(salts)).cast("int"))
+
+
+def _for_each_salt(few: DataFrame, salts: int) -> DataFrame:
+    """Few lines, repeated once for each salt, which deals the rows of a hot line over as many tasks."""
+    return few.withColumn("salt", F.explode(F.array(*[F.lit(i) for i in range(salts)])))
 
 
 def removed_lines(docs: DataFrame, limits: LineLimits = LineLimits(), salts: int = 8) -> DataFrame:
     """Per row with frequent lines: ``uid``, ``removed`` (line positions from 0) and ``removed_chars``.
 
     The row that has a frequent line first (by identity) keeps it, so no text
-    leaves the corpus altogether.  The few frequent lines are repeated once for
-    each salt, which deals the rows of a hot line over as many tasks.
+    leaves the corpus altogether.
     """
     lengths = F.transform(F.split("text", "\n"), F.length)
     lines = _lines(docs).select("uid", "host", F.posexplode(F.arrays_zip(F.col("lines").alias("norm"), lengths.alias("chars"))).alias("pos", "line"))
     lines = lines.select("uid", "host", "pos", "line.norm", "line.chars")
-    salted = frequent_lines(docs, limits).withColumn("salt", F.explode(F.array(*[F.lit(i) for i in range(salts)])))
-    hits = lines.withColumn("salt", F.pmod("uid", F.lit(salts)).cast("int")).join(salted, ["host", "norm", "salt"])
+    hits = _salted(lines, salts).join(_for_each_salt(frequent_lines(docs, limits, salts), salts), ["host", "norm", "salt"])
     # A repeated row has each position twice.
     hits = hits.where("uid != first").select("uid", "pos", "chars").distinct()
     return hits.groupBy("uid").agg(F.collect_list("pos").alias("removed"), F.sum("chars").alias("removed_chars"))

@@ -91,6 +91,19 @@ def test_frequent_lines_go_and_depleted_documents_fail(spark):
     assert sum(menu in text for text in kept.values()) <= 1
 
 
+def test_shared_lines_do_not_decide_how_many_documents_hold_them(spark):
+    """Made-up pages of one paragraph, a blank line and a long footer, beside one page copied many times."""
+    rng = random.Random(6)
+    footer = [words(rng, 4) for _ in range(12)]
+    copied = "\n".join(words(rng, 12) for _ in range(5))
+    rows = [(i, "\n".join([words(rng, 60), "", *footer]) if i < 60 else copied, "en", "host", 0, "", "") for i in range(120)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert line_quality.frequent_lines(docs).count() == len(footer)
+    kept = {r.doc_id: r.text for r in line_quality.clean(docs).collect()}
+    assert len(kept) == 120 and all(kept[i] == copied for i in range(60, 120))
+    assert all(sum(line in kept[i] for i in range(60)) == 1 for line in footer)
+
+
 def test_pieces_without_dropout_and_lossless_decoding(docs, texts):
     import sentencepiece
 
