@@ -135,12 +135,12 @@ def _for_each_salt(few: DataFrame, salts: int) -> DataFrame:
 
 
 def removed_lines(docs: DataFrame, limits: LineLimits = LineLimits(), salts: int = 8) -> DataFrame:
-    """Per row with frequent lines: ``uid``, ``removed`` (line positions from 0) and ``removed_chars``.
+    """Per row with frequent lines: ``uid``, ``removed`` (line positions from 0) and ``removed_chars``, those of their words.
 
     The row that has a frequent line first (by identity) keeps it, so no text
     leaves the corpus altogether.
     """
-    lengths = F.transform(F.split("text", "\n"), F.length)
+    lengths = F.transform(F.split("text", "\n"), lambda line: F.length(F.translate(line, SPACES, "")))
     lines = _lines(docs).select("uid", "host", F.posexplode(F.arrays_zip(F.col("lines").alias("norm"), lengths.alias("chars"))).alias("pos", "line"))
     lines = lines.select("uid", "host", "pos", "line.norm", "line.chars")
     hits = _salted(lines, salts).join(_for_each_salt(frequent_lines(docs, limits, salts), salts), ["host", "norm", "salt"])

@@ -104,6 +104,15 @@ def test_shared_lines_do_not_decide_how_many_documents_hold_them(spark):
     assert all(sum(line in kept[i] for i in range(60)) == 1 for line in footer)
 
 
+def test_spaces_of_removed_lines_do_not_deplete_a_document(spark):
+    rng = random.Random(7)
+    menu = " ".join("abcdefghijklmnopqrstuvwxyz" * 3)
+    rows = [(i, f"{menu}\n" + " ".join(rng.choice("abcdefghijklm") * 3 + str(i) for _ in range(16)), "en", "host", 0, "", "") for i in range(10, 50)]
+    found = line_quality.judge(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(r.removed_chars for r in found) == [0] + [78] * 39
+    assert all(r.word_chars == 78 + 80 and not r.depleted for r in found)
+
+
 def test_pieces_without_dropout_and_lossless_decoding(docs, texts):
     import sentencepiece
 
