@@ -71,7 +71,7 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Log probabilities of every document under a model of word pairs; a seventh of the documents take no part in learning."""
+    """Log probabilities of every document under a model of word sequences; a seventh of the documents take no part in learning."""
     docs = read_documents(spark, folder).withColumn("held_out", language_codes.held_out(7, 2))
     return ngram_model.score(docs, ngram_model.fit(docs.where("not held_out"), new_run_dir(spark, "ngram-model")))
 

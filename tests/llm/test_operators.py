@@ -238,6 +238,25 @@ def test_pair_model_is_a_distribution(spark, docs):
     assert rows[7].score > rows[7].base_score
 
 
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_probabilities_after_a_context_sum_to_one(spark, order):
+    rng = random.Random(8)
+    texts = ["a x b", "a x b", "c x d", "c x d", *(" ".join(rng.choices("abcdx", k=rng.randint(0, 9))) for _ in range(60))]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3)
+    model = ngram_model.fit(docs, new_run_dir(spark, "test-lm"), order=order)
+    for context in ("", "a", "a x", "x b c", "b unknown", "d d d a"):
+        ways = [f"{context} {w}" for w in (*"abcdx", "", "unknown")]
+        run = next(text_runs([pa.record_batch([pa.array(ways)], names=["text"])]))
+        seen, place, _ = ngram_model.tokens(run)
+        assert math.isclose(sum(10 ** model.log10(seen, place)[0][place == len(context.split())]), 1, rel_tol=1e-5)
+
+
+def test_scores_use_two_words_of_context(spark):
+    docs = spark.createDataFrame([(i, t, i > 39) for i, t in enumerate(["a x b", "c x d"] * 20 + ["a x b", "a x d"])], "doc_id long, text string, held_out boolean")
+    found = {r.doc_id: r.score for r in ngram_model.score(docs, ngram_model.fit(docs.where("not held_out"), new_run_dir(spark, "test-lm"))).collect()}
+    assert found[40] > found[41] + 0.3
+
+
 def test_rates_meet_targets(spark):
     rng = random.Random(2)
     kinds = [("good tidy prose", 1, 0), ("spam click buy", 0, 0), ("rude nasty insult", 1, 1)]
