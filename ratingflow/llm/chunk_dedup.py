@@ -3,7 +3,8 @@
 A gear rolling hash over the last 32 bytes decides where a text is cut, so the
 same passage is cut at the same places wherever it stands, whatever was
 inserted before it.  Chunks are compared by digest; of a chunk that occurs more
-than once, one occurrence stays.
+than once, one occurrence stays.  Runs of equal chunks are then extended byte by byte
+along the occurrence that stays, as a passage seldom begins and ends at a cut.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,6 +18,7 @@ from pyspark.sql import types as T
 
 from ratingflow.llm.byte_arrays import BYTE_VALUES, SpanHashes, TextRun, text_runs
 from ratingflow.llm.documents import packed, row_id, unpacked
+from ratingflow.session import new_run_dir
 
 GEAR = (BYTE_VALUES >> np.uint64(32)).astype(np.uint32)
 GEAR_WINDOW = 32
@@ -26,8 +28,7 @@ GEAR_WINDOW = 32
 class ChunkRules:
     """Chunks have about 2**cut_bits + min_bytes bytes, at most max_bytes.
 
-    Repeated chunks are removed where they stand in a row of at least
-    min_run_bytes, so that common phrases stay.
+    Repeated passages are removed from min_run_bytes on, so that common phrases stay.
     """
 
     cut_bits: int = 5
@@ -75,8 +76,8 @@ def chunks(docs: DataFrame, rules: ChunkRules = ChunkRules()) -> DataFrame:
     return docs.where("text != ''").select(row_id().alias("uid"), "text").mapInArrow(cut, "digest bigint, uid bigint, number int")
 
 
-def repeated_chunks(docs: DataFrame, rules: ChunkRules = ChunkRules()) -> DataFrame:
-    """Per row with chunks that another place keeps: ``uid`` and ``numbers`` of those chunks.
+def repeated_runs(docs: DataFrame, rules: ChunkRules = ChunkRules()) -> DataFrame:
+    """Runs of chunks that another place keeps: ``uid``, ``first`` and ``last`` chunk, and ``kept_uid``, ``kept_first`` and ``kept_last`` of that place.
 
     Digests are counted before anything is joined, so that unique chunks go no
     further.  The place kept is the least (``uid``, ``number``).
@@ -86,13 +87,71 @@ def repeated_chunks(docs: DataFrame, rules: ChunkRules = ChunkRules()) -> DataFr
     found = every.join(several, "digest")
     kept = found.groupBy("digest").agg(F.min(F.struct("uid", "number")).alias("kept"))
     extra = found.join(kept, "digest").where("struct(uid, number) != kept")
-    return extra.groupBy("uid").agg(F.collect_set("number").alias("numbers"))
+    each = extra.groupBy("uid").agg(F.sort_array(F.collect_set(F.struct("number", "kept"))).alias("each"))
+    follows = "{1}.number = {0}.number + 1 and {1}.kept.uid = {0}.kept.uid and {1}.kept.number = {0}.kept.number + 1"
+    firsts = f"filter(each, (x, i) -> i = 0 or not ({follows.format('get(each, i - 1)', 'x')}))"
+    lasts = f"filter(each, (x, i) -> i = size(each) - 1 or not ({follows.format('x', 'get(each, i + 1)')}))"
+    runs = each.select("uid", F.explode(F.arrays_zip(F.expr(firsts).alias("a"), F.expr(lasts).alias("b"))).alias("run"))
+    return runs.selectExpr("uid", "run.a.number first", "run.b.number last", "run.a.kept.uid kept_uid", "run.a.kept.number kept_first", "run.b.kept.number kept_last")
+
+
+def surroundings(docs: DataFrame, places: DataFrame, rules: ChunkRules) -> DataFrame:
+    """``places`` (``kept_uid``, ``number`` of a chunk, ``before``) with the ``bytes`` that stand before that chunk or after it.
+
+    Beyond two chunks of the greatest length, a common passage has a common cut.
+    """
+    reach = 2 * rules.max_bytes
+
+    def look(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in text_runs(batches):
+            bounds = chunk_bounds(run, rules)
+            first = np.searchsorted(bounds, run.bounds)
+            out = []
+            for i, (uid, wanted) in enumerate(zip(run.column("kept_uid").to_pylist(), run.column("wanted").to_pylist())):
+                text, edges = run.text(i), bounds[first[i] : first[i + 1] + 1] - run.bounds[i]
+                for x in wanted:
+                    at = int(edges[x["number"] + (not x["before"])])
+                    out.append((uid, x["number"], x["before"], text[max(at - reach, 0) : at] if x["before"] else text[at : at + reach]))
+            columns = zip(*out) if out else [[]] * 4
+            yield pa.record_batch([pa.array(x, t) for x, t in zip(columns, (pa.int64(), pa.int32(), pa.bool_(), pa.binary()))], names=["kept_uid", "number", "before", "bytes"])
+
+    wanted = places.groupBy("kept_uid").agg(F.collect_set(F.struct("number", "before")).alias("wanted"))
+    texts = docs.select(row_id().alias("kept_uid"), "text").join(wanted, "kept_uid")
+    return texts.mapInArrow(look, "kept_uid bigint, number int, before boolean, bytes binary")
+
+
+def _alike(a: bytes, b: bytes) -> int:
+    """The length of the common beginning."""
+    n = min(len(a), len(b))
+    differ = np.flatnonzero(np.frombuffer(a, np.uint8, n) != np.frombuffer(b, np.uint8, n))
+    return int(differ[0]) if len(differ) else n
+
+
+def repeated_spans(text: bytes, edges: np.ndarray, ends: list[dict], rules: ChunkRules) -> list[tuple[int, int]]:
+    """Byte spans of the passages of a text that stay elsewhere, from its runs of repeated chunks and what surrounds the place kept."""
+    reach, runs = 2 * rules.max_bytes, {}
+    for x in ends:
+        runs.setdefault((x["first"], x["last"], x["kept_last"]), {})[x["before"]] = x["bytes"]
+    spans = []
+    for (first, last, kept_last), near in runs.items():
+        start, stop = int(edges[first]), int(edges[last + 1])
+        # A passage kept in the same text must not be reached.
+        room = reach * 2 if kept_last is None else max(start - int(edges[kept_last + 1]), 0)
+        left = min(_alike(text[max(start - reach, 0) : start][::-1], near[True][::-1]), room)
+        spans.append((start - left, stop + min(_alike(text[stop : stop + reach], near[False]), room - left)))
+    out: list[tuple[int, int]] = []
+    for start, stop in sorted(spans):
+        if out and start <= out[-1][1]:
+            out[-1] = (out[-1][0], max(stop, out[-1][1]))
+        else:
+            out.append((start, stop))
+    return [(whole_character(text, a, 1), whole_character(text, b, -1)) for a, b in out if b - a >= rules.min_run_bytes]
 
 
 def cut_repeats(docs: DataFrame, rules: ChunkRules = ChunkRules()) -> DataFrame:
     """Every row, as ``row``, with its ``kept_text`` and the removed byte spans ``removed``.
 
-    Spans are widened to whole characters.  Null and empty texts come back
+    Spans hold whole characters.  Null and empty texts come back
     unchanged without spans; repeated rows count as one document.
     """
 
@@ -102,15 +161,10 @@ def cut_repeats(docs: DataFrame, rules: ChunkRules = ChunkRules()) -> DataFrame:
             first = np.searchsorted(bounds, run.bounds)
             texts, spans = [], []
             nulls = run.column("text").is_null().to_pylist()
-            for i, numbers in enumerate(run.column("numbers")):
+            for i, ends in enumerate(run.column("ends")):
                 text, own = run.text(i), []
-                if numbers.is_valid:
-                    n = np.sort(numbers.values.to_numpy())
-                    edges = bounds[first[i] : first[i + 1] + 1] - run.bounds[i]
-                    for part in np.split(n, np.flatnonzero(np.diff(n) > 1) + 1):
-                        start, stop = int(edges[part[0]]), int(edges[part[-1] + 1])
-                        if stop - start >= rules.min_run_bytes:
-                            own.append((whole_character(text, start, 1), whole_character(text, stop, -1)))
+                if ends.is_valid:
+                    own = repeated_spans(text, bounds[first[i] : first[i + 1] + 1] - run.bounds[i], ends.as_py(), rules)
                 at = [0, *[x for span in own for x in span], len(text)]
                 texts.append(None if nulls[i] else b"".join(text[a:b] for a, b in zip(at[::2], at[1::2])).decode("utf-8", "replace"))
                 spans.append([{"start": a, "stop": b} for a, b in own])
@@ -119,7 +173,15 @@ def cut_repeats(docs: DataFrame, rules: ChunkRules = ChunkRules()) -> DataFrame:
                 names=["row", "kept_text", "removed"],
             )
 
-    rows = packed(docs).join(repeated_chunks(docs, rules), "uid", "left").select(F.col("row.text").alias("text"), "numbers", "row")
+    spark = docs.sparkSession
+    path = new_run_dir(spark, "repeated-runs")
+    repeated_runs(docs, rules).write.parquet(path)
+    sides = F.explode(F.expr("array(struct(kept_first number, true before), struct(kept_last number, false before))")).alias("side")
+    runs = spark.read.parquet(path).select("*", sides).select("*", "side.*").drop("side")
+    near = surroundings(docs, runs.select("kept_uid", "number", "before"), rules)
+    end = F.struct("first", "last", F.when(F.col("uid") == F.col("kept_uid"), F.col("kept_last")).alias("kept_last"), "before", "bytes")
+    ends = runs.join(near, ["kept_uid", "number", "before"]).groupBy("uid").agg(F.collect_set(end).alias("ends"))
+    rows = packed(docs).join(ends, "uid", "left").select(F.col("row.text").alias("text"), "ends", "row")
     span = T.StructType().add("start", "integer").add("stop", "integer")
     return rows.mapInArrow(remove, T.StructType().add("row", docs.schema).add("kept_text", "string").add("removed", T.ArrayType(span)))
 

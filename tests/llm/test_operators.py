@@ -174,6 +174,18 @@ def test_repeated_passage_stays_once(docs, texts):
     assert kept[35].kept_text is None
 
 
+def test_short_passages_go_up_to_their_ends(spark):
+    """Made-up passages of 51 words, each put into two texts."""
+    rng = random.Random(11)
+    passages = [words(rng, 51) for _ in range(150)]
+    rows = [(2 * i + k, f"{words(rng, 40)} <{p}> {words(rng, 40)}") for i, p in enumerate(passages) for k in (0, 1)]
+    found = {r.doc_id: r for r in chunk_dedup.cut_repeats(spark.createDataFrame(rows, "doc_id long, text string")).select("row.doc_id", "kept_text", "removed").collect()}
+    for i, passage in enumerate(passages):
+        pair = found[2 * i], found[2 * i + 1]
+        assert sorted(passage in r.kept_text for r in pair) == [False, True]
+        assert sum(x.stop - x.start for r in pair for x in r.removed) >= len(passage) + 2
+
+
 def test_repeated_strings_against_brute_force(spark, texts):
     rows = [(i, t, None, None, 0, "", "") for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
