@@ -1,14 +1,17 @@
 """SentencePiece encoding with seeded merge dropout, and decoding without loss.
 
 Encoding merges neighbouring symbols in the order of the vocabulary's scores.
-With dropout, a candidate merge that comes up is skipped if a hash of its place,
-the word and the seed says so; it doesn't come up again.  The same text so gets
-other pieces under another seed, all of which decode to it.
+With dropout, a candidate merge that comes up is skipped if a hash of the text, the
+word's place in it and the seed says so; it doesn't come up again.  Each occurrence of a
+word so gets pieces of its own, and the same text other pieces under another seed, all
+of which decode to it.
 """
 
+import math
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ratingflow.llm.byte_arrays import text_runs
+from ratingflow.llm.byte_arrays import mix, text_runs
 from ratingflow.llm.documents import packed
 
 MARK = "▁"  # stands for a space in the vocabulary
 # No piece has a space after another character, or a line end: merges never cross these chunks.
 CHUNKS = re.compile(r" *[^ \n]+| *\n| +\Z")
-# A word gets one of so many segmentations, by its place in the text.
-VARIANTS = 8
-# Segmentations that a worker remembers.
-CACHED = 400_000
+# Segmentations that a worker remembers, and the longest chunk whose segmentations under dropout are worth it.
+CACHED, CACHED_LENGTH = 400_000, 20
 MASK = 2**64 - 1
+NEVER = -math.inf
 
 
 class Pieces:
@@ -53,38 +55,33 @@ class Pieces:
                 self.ids[piece], self.scores[piece] = i, model.get_score(i)
                 self.bytes.append(piece.replace(MARK, " ").encode())
 
-    def encode_chunk(self, chunk: str, seed: int, dropout: float) -> list[int]:
-        """Ids of one chunk.  A character outside the vocabulary, or the mark itself, becomes its bytes."""
+    def encode_chunk(self, chunk: str, skips: Iterable[int] = ()) -> tuple[bytes, int]:
+        """Ids of one chunk as 32-bit integers, and how many candidate merges came up.
+
+        ``skips`` are the ascending numbers of the candidates to skip.  A character
+        outside the vocabulary, or the mark itself, becomes its bytes.
+        """
         symbols = [MARK if c == " " else "" if c == MARK else c for c in chunk]
-        ends = list(range(1, len(symbols) + 1))
-        limit = int(dropout * 2**32)
-        key = xxhash.xxh64_intdigest(chunk, seed) if limit else 0
-        scores = self.scores
-        skipped: set[tuple[int, int, int]] = set()
-        start_of = list(range(len(symbols)))
-        # The candidate merges by the place of their left symbol.
-        agenda = [scores.get(a + b) if a and b else None for a, b in zip(symbols, symbols[1:])]
+        scores, skips = self.scores, iter(skips)
+        skip, number = next(skips, -1), -1
+        # The scores of candidate merges by the place of their left symbol.  A pair with an empty symbol is never one.
+        agenda = [scores.get(a + b, NEVER) if a and b else NEVER for a, b in zip(symbols, symbols[1:])]
         while True:
-            best, at = None, -1
-            for i, score in enumerate(agenda):
-                if score is not None and (best is None or score > best):
-                    best, at = score, i
-            if best is None:
+            best = max(agenda, default=NEVER)
+            number += 1
+            if best == NEVER:
                 break
-            if limit:
-                place = (start_of[at], ends[at], ends[at + 1])
-                if place not in skipped:
-                    h = (key ^ (place[0] * 0x9E3779B97F4A7C15 + place[1] * 0xC2B2AE3D27D4EB4F + place[2] * 0x165667B19E3779F9)) * 0xD6E8FEB86659FD93 & MASK
-                    if (h ^ h >> 29) * 0x94D049BB133111EB >> 32 & 0xFFFFFFFF < limit:
-                        skipped.add(place)
-                        agenda[at] = None
-                        continue
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-            ends[at : at + 2] = [ends[at + 1]]
-            del start_of[at + 1], agenda[at]
-            for i in (at - 1, at):
-                if 0 <= i < len(agenda):
-                    agenda[i] = scores.get(symbols[i] + symbols[i + 1]) if symbols[i] and symbols[i + 1] else None
+            at = agenda.index(best)
+            if number == skip:
+                agenda[at], skip = NEVER, next(skips, -1)
+                continue
+            merged = symbols[at] + symbols.pop(at + 1)
+            symbols[at] = merged
+            del agenda[at]
+            if at:
+                agenda[at - 1] = scores.get(symbols[at - 1] + merged, NEVER) if symbols[at - 1] else NEVER
+            if at < len(agenda):
+                agenda[at] = scores.get(merged + symbols[at + 1], NEVER) if symbols[at + 1] else NEVER
         out = []
         for i, symbol in enumerate(symbols):
             known = self.ids.get(symbol)
@@ -92,7 +89,7 @@ class Pieces:
                 out.append(known)
             else:
                 out.extend(self.byte_ids[b] for b in (symbol or MARK).encode())
-        return out
+        return np.array(out, np.int32).tobytes(), number
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of ids; without the space that encoding puts before it."""
@@ -105,33 +102,66 @@ def load(path: str) -> Pieces:
 
 
 class Encoder:
-    """Encodes whole texts, remembering the segmentation of chunks."""
+    """Encodes whole texts, remembering the segmentations of chunks by the merges skipped."""
 
     def __init__(self, pieces: Pieces, seed: int, dropout: float):
         self.pieces, self.dropout = pieces, dropout
-        self.variants = VARIANTS if dropout else 1
-        self.seeds = [xxhash.xxh64_intdigest(f"{seed}:{k}") for k in range(self.variants)]
-        self.known: list[dict[str, bytes]] = [{} for _ in self.seeds]
+        self.seed = xxhash.xxh64_intdigest(str(seed))
+        # Between two skipped merges lie as many others as a geometric distribution says.
+        self.scale = 1 / math.log1p(-dropout) if 0 < dropout < 1 else 0.0
+        # Ids and number of candidates without a skip, and the same for each candidate skipped next.
+        self.known: dict[str, tuple[bytes, int, dict]] = {}
+        self.size = 0
 
     def encode(self, text: str) -> bytes:
         """Ids as 32-bit integers."""
         if not text:
             return b""
         chunks = CHUNKS.findall(" " + text)
-        out: list = [b""] * len(chunks)
-        shift = xxhash.xxh32_intdigest(text) if self.variants > 1 else 0
-        for k in range(self.variants):
-            variant = (k + shift) % self.variants
-            known, own = self.known[variant], chunks[k :: self.variants]
-            if len(known) * self.variants > CACHED:
-                known.clear()
-            for chunk in set(own).difference(known):
-                # One very long chunk is merged in parts of some hundred characters, which bounds the time.
-                ids = [i for a in range(0, len(chunk), 256) for i in self.pieces.encode_chunk(chunk[a : a + 256], self.seeds[variant], self.dropout)]
-                known[chunk] = np.array(ids, np.int32).tobytes()
-            out[k :: self.variants] = map(known.__getitem__, own)
+        if max(map(len, chunks)) > 256:
+            # One very long chunk is merged in parts of some hundred characters, which bounds the time.
+            chunks = [chunk[a : a + 256] for chunk in chunks for a in range(0, len(chunk), 256)]
+        if self.size > CACHED:
+            self.known.clear()
+            self.size = 0
+        known = self.known
+        if not self.dropout:
+            for chunk in set(chunks).difference(known):
+                self._remember(known, chunk, chunk, ())
+            return b"".join([known[chunk][0] for chunk in chunks])
+        key = np.uint64(xxhash.xxh64_intdigest(text, self.seed))
+        keys = mix(key + np.arange(len(chunks), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        firsts = (np.log1p(-(keys >> np.uint64(11)).astype(float) / 2**53) * self.scale).astype(np.int64).tolist()
+        out = []
+        for place, (chunk, skip) in enumerate(zip(chunks, firsts)):
+            node = known.get(chunk)
+            if node is None:
+                if len(chunk) > CACHED_LENGTH:
+                    out.append(self.pieces.encode_chunk(chunk, chain([skip], self._later(skip, int(keys[place]))))[0])
+                    continue
+                node = self._remember(known, chunk, chunk, ())
+            if skip < node[1]:
+                skips, later = (), self._later(skip, int(keys[place]))
+                while skip < node[1]:
+                    skips += (skip,)
+                    node = node[2].get(skip) or self._remember(node[2], skip, chunk, skips)
+                    skip = next(later)
+            out.append(node[0])
         return b"".join(out)
 
+    def _remember(self, nodes: dict, name: str | int, chunk: str, skips: tuple[int, ...]) -> tuple[bytes, int, dict]:
+        nodes[name] = node = (*self.pieces.encode_chunk(chunk, skips), {})
+        self.size += 1
+        return node
+
+    def _later(self, skip: int, key: int) -> Iterator[int]:
+        """The numbers of the candidates skipped after the first."""
+        while True:
+            key = (key ^ key >> 29) * 0xD6E8FEB86659FD93 + 0x9E3779B97F4A7C15 & MASK
+            mixed = (key ^ key >> 32) * 0x94D049BB133111EB & MASK
+            skip += 1 + int(math.log1p(-(mixed >> 11) / 2**53) * self.scale)
+            yield skip
+
 
 def encode(docs: DataFrame, model: str, seed: int = 0, dropout: float = 0.1) -> DataFrame:
     """Every row, as ``row``, with its ``ids``.

@@ -125,6 +125,17 @@ def test_pieces_without_dropout_and_lossless_decoding(docs, texts):
     assert sum(a.ids != b.ids for a, b in zip(one, two)) > 20
 
 
+def test_every_occurrence_of_a_word_has_its_own_dropout():
+    pieces = merge_dropout.load(tokenizer_path(PIECES))
+    encoder = merge_dropout.Encoder(pieces, 0, 0.1)
+    ids = np.frombuffer(encoder.encode(" ".join("a" * 20_000)), np.int32)
+    # A word of one merge has two pieces where that merge is skipped.
+    assert abs((len(ids) - 20_000) / 20_000 - 0.1) < 0.01
+    ids = np.frombuffer(encoder.encode(" ".join(["together"] * 3000)), np.int32)
+    begins = np.flatnonzero([pieces.bytes[i].startswith(b" ") for i in ids])
+    assert len(begins) == 3000 and len({tuple(x) for x in np.split(ids, begins)}) > 20
+
+
 def test_near_duplicate_classes(docs):
     rows = near_duplicates.near_duplicates(docs).join(docs.select(row_id().alias("id"), "doc_id"), F.col("uid") == F.col("id")).collect()
     classes = {r.doc_id: r.class_uid for r in rows}
