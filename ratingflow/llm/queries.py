@@ -5,12 +5,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingflow.llm import bit_planes, chunk_dedup, fingerprints, language_codes, line_quality, merge_dropout, mixing, near_duplicates, ngram_model, repeated_substrings
+from ratingflow.llm import bit_planes, chunk_dedup, fingerprints, language_codes, line_quality, merge_dropout, mixing, near_duplicates, ngram_model, packing, repeated_substrings
 from ratingflow.llm.documents import read_documents, row_id
 from ratingflow.session import new_run_dir
 
 PIECES = "piece_bpe_32k.model"
 WORDS = "word_bpe_49k.json"
+# Token ids in a training sequence.
+SEQUENCE = 4096
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -84,3 +86,10 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document without the bytes that repeated strings of 200 bytes cover."""
     return repeated_substrings.without_repeats(read_documents(spark, folder), new_run_dir(spark, "repeated-substrings"))
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """The pieces of every document's ids and their places in as few training sequences as possible."""
+    pieces = packing.cut(read_documents(spark, folder).select("doc_id", "text"), tokenizer_path(WORDS, tokenizers), SEQUENCE, new_run_dir(spark, "pieces"))
+    narrow = pieces.select("row.doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "task", "nth")
+    return packing.pack(narrow, SEQUENCE)
