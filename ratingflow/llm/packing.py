@@ -23,6 +23,9 @@ from pyspark.sql import types as T
 from ratingflow.llm.bit_planes import word_encoder
 from ratingflow.llm.byte_arrays import text_runs
 
+# Steps of a plan that the search can still turn back to; each keeps a few megabytes.
+OPEN = 32
+
 # How a number of sequences are filled: that number, and how many pieces of each length each of them holds.
 Filling = tuple[int, dict[int, int]]
 
@@ -138,11 +141,12 @@ def undominated_fillings(counts: np.ndarray, room: int, waste: int) -> Iterator[
                     yield free, chosen
 
 
-def complete(counts: np.ndarray, tries: int = 2_000) -> list[Filling]:
+def complete(counts: np.ndarray, tries: int = 5_000) -> list[Filling]:
     """Fillings that hold ``counts[k]`` pieces of each length k, in sequences of ``len(counts) - 1``.
 
     Stops when the number of sequences meets the lower bound, when no better plan is left, or after
-    that many ``tries``; the best plan so far is always whole.
+    that many ``tries``; the best plan so far is always whole.  The search turns back over ``OPEN`` fillings
+    at most, so plans of more different ones may not be the best.
     """
     room, least = len(counts) - 1, least_sequences(counts)
     best = best_fit(counts)
@@ -177,6 +181,8 @@ def complete(counts: np.ndarray, tries: int = 2_000) -> list[Filling]:
             # What is left needs at least this much room, however it is filled.
             if least_sequences(after) + sum(n for n, _ in path) < fewest:
                 levels.append(level(after, waste - free * number))
+                if len(levels) > OPEN:
+                    levels[-OPEN - 1] = (*levels[-OPEN - 1][:3], iter(()))
             continue
         best, fewest = list(path), sum(n for n, _ in path)
         if fewest <= least:
