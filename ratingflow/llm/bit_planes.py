@@ -42,8 +42,8 @@ class WordEncoder:
 
     PARTING = "\x01"
 
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
+    def __init__(self, path: str, cached: int = CACHED):
+        self.tokenizer, self.cached = Tokenizer.from_file(path), cached
         self.known: dict[bytes, bytes] = {}
         (self.parting,) = self._ids([self.PARTING])[0].tolist()
 
@@ -66,7 +66,7 @@ class WordEncoder:
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         words = [text.split() for text in texts]
-        if len(self.known) > CACHED:
+        if len(self.known) > self.cached:
             self.known.clear()
         new = set().union(*words).difference(self.known)
         if new:
@@ -75,9 +75,9 @@ class WordEncoder:
 
 
 @lru_cache(1)
-def word_encoder(path: str) -> WordEncoder:
+def word_encoder(path: str, cached: int = CACHED) -> WordEncoder:
     """One encoder for all tasks of a worker, so that a word is met anew once for each worker."""
-    return WordEncoder(path)
+    return WordEncoder(path, cached)
 
 
 def pack(ids: np.ndarray) -> list[bytes]:

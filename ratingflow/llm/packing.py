@@ -25,6 +25,8 @@ from ratingflow.llm.byte_arrays import text_runs
 
 # Steps of a plan that the search can still turn back to; each keeps a few megabytes.
 OPEN = 32
+# Words whose ids a worker remembers.
+CACHED = 400_000
 
 # How a number of sequences are filled: that number, and how many pieces of each length each of them holds.
 Filling = tuple[int, dict[int, int]]
@@ -229,7 +231,7 @@ def cut(docs: DataFrame, tokenizer: str, room: int, folder: str, end_id: int = 1
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end, seen = word_encoder(tokenizer), np.array([end_id], "<u4").tobytes(), np.zeros(room + 1, np.int64)
+        encoder, end, seen = word_encoder(tokenizer, CACHED), np.array([end_id], "<u4").tobytes(), np.zeros(room + 1, np.int64)
         for part in text_runs(batches):
             texts = [ids + end for ids in encoder.encode([part.text(i) for i in range(len(part))])]
             sizes = np.array([len(ids) // 4 for ids in texts])
