@@ -7,10 +7,16 @@ distinct probed movies, which is tiny; adaptive execution broadcasts it once
 its real size is known and splits skewed partitions if it cannot.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratingflow.operators.joins import is_small
+
 PAIR = ["movie_id", "user_id"]
+# A table of pairs up to this size (about 40 MB in memory) is sent to every task instead of shuffling all ratings.
+SMALL_PAIRS = 1_000_000
+# Users whose ids differ only in so many low bits are numbered together.
+USER_RANGE_BITS = 12
 
 
 def first_rating_per_pair(ratings: DataFrame) -> DataFrame:
@@ -23,6 +29,26 @@ def first_rating_per_pair(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy(*PAIR).agg(F.min_by("rating", "line_no").alias("rating"))
 
 
+def held_out_pairs(probe_pairs: DataFrame) -> DataFrame:
+    """The distinct pairs of the probe, marked for a broadcast if a count proves them few.
+
+    Joined with the ratings, few pairs cost no shuffle; many are shuffled by
+    the pair, which is nearly unique.
+    """
+    pairs = probe_pairs.select(*PAIR).distinct()
+    return F.broadcast(pairs) if is_small(probe_pairs.select(*PAIR), SMALL_PAIRS) else pairs
+
+
+def mark_held_out(ratings: DataFrame, probe_pairs: DataFrame) -> DataFrame:
+    """Every rating with ``held_out``: whether its pair is in the probe.
+
+    The rows that are not held out are the training set, and the others hold every
+    label of the probe, so one pass over the ratings serves both.
+    """
+    marked = ratings.join(held_out_pairs(probe_pairs).withColumn("held_out", F.lit(True)), PAIR, "left")
+    return marked.select(*ratings.columns, F.coalesce("held_out", F.lit(False)).alias("held_out"))
+
+
 def label_probe(probe_pairs: DataFrame, ratings: DataFrame) -> DataFrame:
     """Give each probe row the first matching rating in file order (P).
 
@@ -30,16 +56,18 @@ def label_probe(probe_pairs: DataFrame, ratings: DataFrame) -> DataFrame:
     repeated, each with the same rating.  Output: ``movie_id, user_id,
     rating, line_no`` where ``line_no`` is the probe line.
     """
-    # Aggregate before joining: map-side partial aggregation collapses a pair
-    # repeated any number of times, so no pair is hot in the join; the
-    # aggregate's output is already partitioned by pair for it.
-    first = first_rating_per_pair(ratings.select(*PAIR, "line_no", "rating"))
+    # Only ratings of probed pairs are aggregated, and they are before the
+    # join: map-side partial aggregation collapses a pair repeated any number
+    # of times, so no pair is hot in it.
+    probed = ratings.select(*PAIR, "line_no", "rating").join(held_out_pairs(probe_pairs), PAIR, "left_semi")
+    first = first_rating_per_pair(probed)
     return probe_pairs.select(*PAIR, "line_no").join(first, PAIR).select("movie_id", "user_id", "rating", "line_no")
 
 
 def probe_rating_dates(probe_pairs: DataFrame, ratings: DataFrame) -> DataFrame:
     """The labelled probe with the date of the rating it took: P plus ``rated_on``."""
-    first = ratings.select(*PAIR, "line_no", "rating", "rated_on").groupBy(*PAIR).agg(
+    probed = ratings.select(*PAIR, "line_no", "rating", "rated_on").join(held_out_pairs(probe_pairs), PAIR, "left_semi")
+    first = probed.groupBy(*PAIR).agg(
         F.min_by("rating", "line_no").alias("rating"), F.min_by("rated_on", "line_no").alias("rated_on")
     )
     return probe_pairs.select(*PAIR, "line_no").join(first, PAIR).select("movie_id", "user_id", "rating", "rated_on", "line_no")
@@ -91,10 +119,9 @@ def remove_probe_pairs(ratings: DataFrame, probe_pairs: DataFrame) -> DataFrame:
     A probe pair is labelled exactly when some rating has that pair, so the
     ratings whose pair is in the labelled probe are exactly the ratings
     whose pair is in the probe.  Anti-joining with Q gives the same rows as
-    ``remove_holdout`` with P, and its plan shuffles the ratings once
-    instead of also computing the labels.
+    ``remove_holdout`` with P, without computing the labels.
     """
-    return ratings.join(probe_pairs.select(*PAIR), PAIR, "left_anti").select(
+    return ratings.join(held_out_pairs(probe_pairs), PAIR, "left_anti").select(
         "movie_id", "user_id", "rating", "rated_on", "line_no"
     )
 
@@ -119,6 +146,24 @@ def holdout_users_by_movie(labelled_probe: DataFrame) -> DataFrame:
     return labelled_probe.groupBy("movie_id").agg(F.sort_array(F.collect_list("user_id")).alias("user_ids"))
 
 
+def holdout_index_chunks(labelled_probe: DataFrame, max_users: int = 100) -> DataFrame:
+    """The lists of ``holdout_users_by_movie`` cut into consecutive ones of ``max_users``: ``movie_id, chunk, user_ids``.
+
+    The users of a movie are numbered in order without bringing them together:
+    rows are counted by range of user ids, the counts before each range
+    are summed, and only the rows of one range are then numbered in one task.
+    """
+    span = F.shiftright("user_id", USER_RANGE_BITS)
+    rows = labelled_probe.select("movie_id", "user_id", span.alias("span"))
+    ranges = rows.groupBy("movie_id", "span").agg(F.count("*").alias("n"))
+    earlier = F.sum("n").over(Window.partitionBy("movie_id").orderBy("span").rowsBetween(Window.unboundedPreceding, -1))
+    starts = ranges.select("movie_id", "span", F.coalesce(earlier, F.lit(0)).alias("start"))
+    within = F.row_number().over(Window.partitionBy("movie_id", "span").orderBy("user_id"))
+    numbered = rows.withColumn("within", within).join(starts, ["movie_id", "span"])
+    chunk = F.floor((F.col("start") + F.col("within") - 1) / max_users).cast("int")
+    return numbered.groupBy("movie_id", chunk.alias("chunk")).agg(F.sort_array(F.collect_list("user_id")).alias("user_ids"))
+
+
 def filter_movie_limit(labelled_probe: DataFrame, max_movie_id: int = 1500) -> DataFrame:
     """Probe rows with ``movie_id <= max_movie_id``; a bound on ids, not on rows."""
     return labelled_probe.where(F.col("movie_id") <= F.lit(max_movie_id))

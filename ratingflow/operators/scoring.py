@@ -142,19 +142,13 @@ def evaluate(scored: DataFrame, group_by: list[str] | None = None) -> DataFrame:
     return scored.agg(*metric_columns())
 
 
-def evaluate_model(labelled_probe: DataFrame, vectors: DataFrame, model_path: str) -> tuple[DataFrame, DataFrame]:
-    """Score the probe with one model: the metrics row and the scored rows.
+def model_metrics(scored: DataFrame, vectors: DataFrame, model_path: str) -> DataFrame:
+    """One row for the scored rows of one model: ``model_path, rank, n_scored, rmse, accuracy_pct``.
 
-    Metrics: ``model_path, rank, n_scored, rmse, accuracy_pct`` (rank is the
-    model's vector length).  The scored rows are returned too, so a caller
-    can inspect or store them without scoring again.
+    ``rank`` is the model's vector length.
     """
-    scored = join_predictions(labelled_probe, vectors)
     rank = vectors.agg(F.max(F.size("features")).cast("int")).scalar()
-    metrics = scored.agg(*metric_columns()).select(
-        F.lit(model_path).alias("model_path"), rank.alias("rank"), "n_scored", "rmse", "accuracy_pct"
-    )
-    return metrics, scored
+    return scored.agg(*metric_columns()).select(F.lit(model_path).alias("model_path"), rank.alias("rank"), "n_scored", "rmse", "accuracy_pct")
 
 
 # Bands of a user's number of training ratings: (label, lowest count, highest count).

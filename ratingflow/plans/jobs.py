@@ -12,7 +12,7 @@ session's shared checkpoint folder.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingflow.operators import blocks, holdout, quality, ratings, scoring
+from ratingflow.operators import blocks, holdout, new_users, quality, ratings, recommend, scoring, similarity
 from ratingflow.plans import prepare, qualifying, selection, training
 from ratingflow.session import model_store, new_run_dir
 from ratingflow.sources import models, tables, text_files
@@ -54,9 +54,14 @@ def default_model_vectors(spark: SparkSession, folder: str, model_path: str = DE
     return models.model_vectors(stored_vectors(spark, folder), model_path)
 
 
+def stored_probe(spark: SparkSession, folder: str) -> DataFrame:
+    """P written once and read back, for jobs that pass over it several times."""
+    return prepare.write_table(spark, labelled_probe(spark, folder), f"{new_run_dir(spark, 'labelled_probe')}/labelled_probe")
+
+
 def scored_probe(spark: SparkSession, folder: str, model_path: str = DEFAULT_MODEL) -> DataFrame:
     """S(M): labelled probe rows with the model's prediction."""
-    return scoring.join_predictions(labelled_probe(spark, folder), default_model_vectors(spark, folder, model_path))
+    return scoring.join_predictions(stored_probe(spark, folder), default_model_vectors(spark, folder, model_path))
 
 
 def qualifying_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,6 +130,10 @@ def holdout_users_by_movie(spark: SparkSession, folder: str) -> DataFrame:
     return holdout.holdout_users_by_movie(labelled_probe(spark, folder))
 
 
+def holdout_index_chunks(spark: SparkSession, folder: str, max_users: int = 100) -> DataFrame:
+    return holdout.holdout_index_chunks(stored_probe(spark, folder), max_users)
+
+
 def filter_movie_limit(spark: SparkSession, folder: str, max_movie_id: int = DEFAULT_MAX_MOVIE_ID) -> DataFrame:
     return holdout.filter_movie_limit(labelled_probe(spark, folder), max_movie_id)
 
@@ -258,7 +267,7 @@ def train_or_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predict_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return scoring.predict_pairs(holdout.project_pairs(labelled_probe(spark, folder)), default_model_vectors(spark, folder))
+    return scoring.predict_pairs(holdout.project_pairs(stored_probe(spark, folder)), default_model_vectors(spark, folder))
 
 
 def join_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -282,16 +291,19 @@ def rounded_accuracy_half_even(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def evaluate_model(spark: SparkSession, folder: str, model_path: str = DEFAULT_MODEL) -> DataFrame:
-    metrics, _scored = scoring.evaluate_model(labelled_probe(spark, folder), default_model_vectors(spark, folder, model_path), model_path)
-    return metrics
+    """Metrics of one stored model; the scored rows they come from are written beside them."""
+    run = new_run_dir(spark, "evaluate_model")
+    vectors = default_model_vectors(spark, folder, model_path)
+    scored = prepare.write_table(spark, scoring.join_predictions(stored_probe(spark, folder), vectors), f"{run}/scored")
+    return prepare.write_table(spark, scoring.model_metrics(scored, vectors, model_path), f"{run}/metrics")
 
 
 def evaluate_stored_models(spark: SparkSession, folder: str) -> DataFrame:
-    return selection.evaluate_stored_models(labelled_probe(spark, folder), stored_vectors(spark, folder))
+    return selection.evaluate_stored_models(stored_probe(spark, folder), stored_vectors(spark, folder))
 
 
 def select_stored_rank(spark: SparkSession, folder: str) -> DataFrame:
-    return selection.select_stored_rank(labelled_probe(spark, folder), stored_vectors(spark, folder))
+    return selection.select_stored_rank(stored_probe(spark, folder), stored_vectors(spark, folder))
 
 
 def sample_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -324,7 +336,7 @@ def probe_time_split_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cold_start_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return scoring.cold_start_pairs(labelled_probe(spark, folder), default_model_vectors(spark, folder))
+    return scoring.cold_start_pairs(stored_probe(spark, folder), default_model_vectors(spark, folder))
 
 
 def rmse_by_movie(spark: SparkSession, folder: str) -> DataFrame:
@@ -354,6 +366,22 @@ def qualifying_submission_text(spark: SparkSession, folder: str) -> DataFrame:
     return written
 
 
+def recommend_movies(spark: SparkSession, folder: str, model_path: str = DEFAULT_MODEL, n: int = 10) -> DataFrame:
+    """For every user of a stored model, the unrated movies with the highest predictions."""
+    return recommend.top_movies(default_model_vectors(spark, folder, model_path), movie_ratings(spark, folder), n)
+
+
+def score_new_users(spark: SparkSession, folder: str, model_path: str = DEFAULT_MODEL) -> DataFrame:
+    """Predictions for qualifying pairs of users without a vector, fitted from their own training ratings."""
+    vectors = default_model_vectors(spark, folder, model_path)
+    return new_users.score(qualifying_pairs(spark, folder), training_set(spark, folder), vectors)
+
+
+def movie_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    """How alike any two movies are rated by the users they share."""
+    return similarity.movie_similarity(ratings.dedupe_ratings(movie_ratings(spark, folder)))
+
+
 def qualifying_cold_start_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return qualifying.qualifying_cold_start_pairs(qualifying_pairs(spark, folder), default_model_vectors(spark, folder))
 
@@ -361,11 +389,11 @@ def qualifying_cold_start_pairs(spark: SparkSession, folder: str) -> DataFrame:
 # --- training and rank selection ---------------------------------------------------
 
 
-def _prepared_training(spark: SparkSession, folder: str, run: str):
-    r = movie_ratings(spark, folder)
-    p = prepare.write_table(spark, holdout.label_probe(probe_pairs(spark, folder), r), f"{run}/labelled_probe")
-    t = prepare.write_table(spark, holdout.remove_holdout(r, p), f"{run}/training")
-    return t, p
+def _prepared_training(spark: SparkSession, folder: str, run: str) -> tuple[DataFrame, DataFrame]:
+    """T and P, from one pass over the raw lines."""
+    q = prepare.write_table(spark, probe_pairs(spark, folder), f"{run}/probe_pairs")
+    _, t, p = prepare.split_ratings(spark, movie_ratings(spark, folder), q, f"{run}/ratings")
+    return t, prepare.write_table(spark, p, f"{run}/labelled_probe")
 
 
 def evaluate_rank4(spark: SparkSession, folder: str) -> DataFrame:
@@ -376,24 +404,51 @@ def evaluate_rank4(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.evaluate(scoring.join_predictions(p, vectors)).select(F.lit(4).alias("rank"), "n_scored", "rmse", "accuracy_pct")
 
 
+def _delivered(spark: SparkSession, result: selection.SweepResult, run: str) -> DataFrame:
+    """The metrics of a sweep; the chosen model's own predictions are written beside them."""
+    result.predictions.write.parquet(f"{run}/predictions")
+    result.metrics.write.parquet(f"{run}/metrics")
+    return result.metrics
+
+
 def select_rank(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "select_rank")
     t, p = _prepared_training(spark, folder, run)
-    return selection.select_rank(spark, t, p, f"{run}/models", persist=False).metrics
+    return _delivered(spark, selection.select_rank(spark, t, p, f"{run}/models", persist=False), run)
 
 
 def select_rank_exhaustive(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "select_rank_exhaustive")
     t, p = _prepared_training(spark, folder, run)
-    return selection.select_rank(spark, t, p, f"{run}/models", rule=selection.EXHAUSTIVE, persist=False).metrics
+    return _delivered(spark, selection.select_rank(spark, t, p, f"{run}/models", rule=selection.EXHAUSTIVE, persist=False), run)
+
+
+def best_model_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The chosen model's predictions for the held-out ratings; the model, its path and all metrics are stored."""
+    run = new_run_dir(spark, "best_model")
+    t, p = _prepared_training(spark, folder, run)
+    result = selection.choose_and_record(spark, t, p, model_store(spark))
+    _delivered(spark, result, run)
+    predictions = spark.read.parquet(f"{run}/predictions")
+    return predictions.select("movie_id", "user_id", "line_no", "rating", F.lit(result.chosen_rank).alias("rank"), "prediction")
+
+
+def score_qualifying_with_best_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict the withheld ratings with the model that an earlier run chose for this data; without one, choose it first."""
+    run = new_run_dir(spark, "score_with_best")
+    t, p = _prepared_training(spark, folder, run)
+    store = model_store(spark)
+    if selection.recorded_choice(spark, t, p, store) is None:
+        selection.choose_and_record(spark, t, p, store)
+    chosen = selection.recorded_choice(spark, t, p, store)
+    return qualifying.score_qualifying_set(spark, qualifying_pairs(spark, folder), chosen.vectors, f"{run}/predictions")
 
 
 def _prepared_files(spark: SparkSession, folder: str, run: str) -> prepare.PreparedPaths:
-    """Flattened rating files and labelled probe text, as preparation writes them."""
+    """Rating files without held-out pairs and the labelled probe as text, as preparation writes them."""
     paths = prepare.PreparedPaths(f"{run}/prepared")
-    r = prepare.write_table(spark, prepare.cluster_by_movie(movie_ratings(spark, folder)), paths.ratings)
-    p = prepare.write_table(spark, holdout.label_probe(probe_pairs(spark, folder), r), paths.labelled_probe)
-    text_files.write_movie_files(spark, r, paths.ratings_text)
+    t, p = _prepared_training(spark, folder, f"{run}/tables")
+    text_files.write_movie_files(spark, t, paths.training_text)
     text_files.write_probe_text(p, paths.probe_text)
     return paths
 
@@ -401,17 +456,16 @@ def _prepared_files(spark: SparkSession, folder: str, run: str) -> prepare.Prepa
 def select_rank_local(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "select_rank_local")
     paths = _prepared_files(spark, folder, run)
-    result = selection.select_rank_from_files(spark, paths.ratings_text, paths.probe_text, model_store(spark), DEFAULT_MAX_MOVIE_ID)
-    return result.metrics
+    return _delivered(spark, selection.select_rank_from_files(spark, paths.training_text, paths.probe_text, model_store(spark), DEFAULT_MAX_MOVIE_ID), run)
 
 
 def select_rank_cluster(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "select_rank_cluster")
     paths = _prepared_files(spark, folder, run)
     result = selection.select_rank_from_files(
-        spark, paths.ratings_text, paths.probe_text, model_store(spark), DEFAULT_MAX_MOVIE_ID, cluster=True
+        spark, paths.training_text, paths.probe_text, model_store(spark), DEFAULT_MAX_MOVIE_ID, cluster=True
     )
-    return result.metrics
+    return _delivered(spark, result, run)
 
 
 # --- raw-file reports ---------------------------------------------------------

@@ -9,11 +9,13 @@ read.
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ratingflow.operators.blocks import ingest_probe_blocks, ingest_qualifying_blocks
-from ratingflow.operators.holdout import assert_no_leakage, holdout_index, label_probe, remove_holdout
+from ratingflow.operators.holdout import assert_no_leakage, holdout_index, label_probe, mark_held_out
 from ratingflow.operators.ratings import ingest_movie_files
-from ratingflow.sources.text_files import write_movie_files, write_probe_text
+from ratingflow.sources.text_files import by_movie, write_movie_files, write_probe_text
 
 
 def cluster_by_movie(ratings: DataFrame) -> DataFrame:
@@ -44,6 +46,18 @@ def write_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def split_ratings(spark: SparkSession, ratings: DataFrame, probe_pairs: DataFrame, path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Write the ratings once, split by whether their pair is held out.
+
+    Returns all ratings, the training set and the labelled probe, which all
+    read the written table, so raw lines are parsed in a single pass.
+    """
+    sort_by_movie(mark_held_out(ratings, probe_pairs)).write.mode("overwrite").partitionBy("held_out").parquet(path)
+    written = spark.read.schema(T.StructType([*ratings.schema, T.StructField("held_out", T.BooleanType())])).parquet(path)
+    parts = [written.where(F.col("held_out") == F.lit(held)).select(*ratings.columns) for held in (False, True)]
+    return written.select(*ratings.columns), parts[0], label_probe(probe_pairs, parts[1])
+
+
 @dataclass
 class PreparedPaths:
     root: str
@@ -98,7 +112,8 @@ def prepare_training_data(
     is Parquet; with ``text`` the ratings and the training set are also
     written as per-movie ``mv_<id>.txt`` files and the labelled probe as
     ``movie,user,rating`` lines, for jobs that pick rating files by name
-    (two more full writes, so off by default).  Returns the training set T
+    (two more full writes, so off by default).  The stored ratings have one folder
+    for those held out and one for the others.  Returns the training set T
     read back from its folder.
     """
     paths = PreparedPaths(out_dir.rstrip("/"))
@@ -107,10 +122,10 @@ def prepare_training_data(
     probe_pairs.count()
     qualifying.count()
 
-    ratings = write_table(spark, cluster_by_movie(ingest_movie_files(movie_file_lines)), paths.ratings)
     probe_pairs = write_table(spark, probe_pairs, paths.probe_pairs)
-    labelled = write_table(spark, label_probe(probe_pairs, ratings), paths.labelled_probe)
-    training = write_table(spark, sort_by_movie(remove_holdout(ratings, labelled)), paths.training)
+    ratings, training, labelled = split_ratings(spark, ingest_movie_files(movie_file_lines), probe_pairs, paths.ratings)
+    labelled = write_table(spark, labelled, paths.labelled_probe)
+    training = write_table(spark, training, paths.training)
     write_table(spark, qualifying, paths.qualifying)
     if check_leakage:
         assert_no_leakage(training, labelled)
@@ -152,7 +167,7 @@ def compact_movie_files(spark: SparkSession, movie_file_lines: DataFrame, out_di
 
 def store_ratings_by_movie(spark: SparkSession, ratings: DataFrame, folder: str) -> DataFrame:
     """Store ratings as Parquet with one ``movie_id=<id>`` folder per movie."""
-    ratings.select("movie_id", "user_id", "rating", "rated_on", "line_no").write.mode("overwrite").partitionBy("movie_id").parquet(folder)
+    by_movie(ratings.select("movie_id", "user_id", "rating", "rated_on", "line_no")).write.mode("overwrite").partitionBy("movie_id").parquet(folder)
     return spark.read.parquet(folder)
 
 
@@ -173,7 +188,7 @@ def filter_holdout_files(spark: SparkSession, labelled_probe: DataFrame, stored_
     kept = stored.join(probed_movies, "movie_id", "left_semi").join(index, ["movie_id", "user_id"], "left_anti")
     staged = write_table(spark, kept.select("movie_id", "user_id", "rating", "rated_on", "line_no"), f"{work_dir}/probed_movies")
     (
-        staged.write.mode("overwrite")
+        by_movie(staged).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("movie_id")
         .parquet(stored_folder)

@@ -23,6 +23,8 @@ CURRENT_CLASS_SUFFIX = "ALSModel"
 CURRENT_CLASS = "org.apache.spark.ml.recommendation.ALSModel"
 METADATA_SUFFIX = "/metadata/part-00000"
 MARKER = "_COMPLETE"
+CHOICE = "_CHOSEN"
+CHOICE_SCHEMA = "choice_key string, model_path string, rank int, chosen_at bigint"
 
 METADATA_FIELDS = T.StructType(
     [
@@ -205,18 +207,37 @@ def read_saved_vectors(spark: SparkSession, path: str) -> DataFrame:
     return users.unionByName(movies).select("kind", F.col("id").cast("int").alias("id"), F.col("features").cast("array<double>").alias("features"))
 
 
-def complete_models(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The markers of every complete model in a store (empty when there are none)."""
+def _records(spark: SparkSession, store_dir: str, name: str, schema: T.StructType | str) -> DataFrame:
+    """All records of that name in a store's folders (empty when there are none)."""
     try:
-        markers = spark.read.schema(MARKER_SCHEMA).json(f"{store_dir.rstrip('/')}/*/{MARKER}")
-        markers.schema  # resolves the path; raises when nothing matches
-        return markers
-    except Exception as err:  # the store is new or holds no complete model
+        records = spark.read.schema(schema).json(f"{store_dir.rstrip('/')}/*/{name}")
+        records.schema  # resolves the path; raises when nothing matches
+        return records
+    except Exception as err:  # the store is new or holds no such record
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], MARKER_SCHEMA)
+            return spark.createDataFrame([], schema)
         raise
 
 
+def complete_models(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The markers of every complete model in a store."""
+    return _records(spark, store_dir, MARKER, MARKER_SCHEMA)
+
+
+def record_choice(spark: SparkSession, store_dir: str, choice_key: str, model_path: str, rank: int) -> None:
+    """Record in the store which model was chosen for the data and settings that ``choice_key`` names."""
+    row = (choice_key, model_path, rank, int(time.time() * 1000))
+    spark.createDataFrame([row], CHOICE_SCHEMA).coalesce(1).write.json(f"{store_dir.rstrip('/')}/choice-{uuid.uuid4().hex}/{CHOICE}")
+
+
+def find_choice(spark: SparkSession, store_dir: str, choice_key: str) -> dict | None:
+    """The newest choice for ``choice_key`` whose model is still complete in the store, else None."""
+    chosen = _records(spark, store_dir, CHOICE, CHOICE_SCHEMA).where(F.col("choice_key") == choice_key)
+    kept = chosen.join(complete_models(spark, store_dir).select("model_path"), "model_path", "left_semi")
+    row = kept.orderBy(F.desc("chosen_at")).first()
+    return row and row.asDict()
+
+
 def find_complete(spark: SparkSession, store_dir: str, key: dict) -> str | None:
     """Path of a complete stored model whose marker matches ``key`` exactly, else None."""
     markers = complete_models(spark, store_dir)

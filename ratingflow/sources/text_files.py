@@ -7,12 +7,22 @@ pick rating files by a name pattern: ``mv_00[0-9]*`` locally and
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ratingflow.functions import fail_unless
 from ratingflow.operators.ratings import parse_probe, parse_ratings, render_probe_line, render_rating_line
 
 # Name patterns (Hadoop globs) of flattened rating files.
 LOCAL_PATTERN = "mv_00[0-9]*"
 CLUSTER_PATTERN = "mv_00[0-9]*.txt"
+# File names with a greater id match neither pattern.
+MAX_MOVIE_ID = 99_999
+
+
+def by_movie(ratings: DataFrame) -> DataFrame:
+    """Bring the rows of a movie together before they are written by movie; adaptive execution spreads a very large one over several tasks."""
+    order = ["movie_id", "line_no"] if "line_no" in ratings.columns else ["movie_id"]
+    return ratings.hint("rebalance", "movie_id").sortWithinPartitions(*order)
 
 
 def scan_ratings(spark: SparkSession, folder: str, pattern: str = LOCAL_PATTERN) -> DataFrame:
@@ -37,14 +47,13 @@ def write_probe_text(labelled_probe: DataFrame, path: str) -> None:
 def write_ratings_text(ratings: DataFrame, path: str, per_movie: bool = False) -> None:
     """Write ratings as ``movie,user,rating,date`` lines, replacing earlier output.
 
-    With ``per_movie`` each movie gets its own ``movie_id=<id>`` folder with one
-    file, written by one task.
+    With ``per_movie`` each movie gets its own ``movie_id=<id>`` folder, with one
+    file unless the movie is very large.
     """
-    lines = ratings.select("movie_id", render_rating_line().alias("value"))
     if per_movie:
-        lines.repartition("movie_id").write.mode("overwrite").partitionBy("movie_id").text(path)
+        by_movie(ratings).select("movie_id", render_rating_line().alias("value")).write.mode("overwrite").partitionBy("movie_id").text(path)
     else:
-        lines.select("value").write.mode("overwrite").text(path)
+        ratings.select(render_rating_line().alias("value")).write.mode("overwrite").text(path)
 
 
 def write_movie_files(spark: SparkSession, ratings: DataFrame, folder: str) -> None:
@@ -54,9 +63,11 @@ def write_movie_files(spark: SparkSession, ratings: DataFrame, folder: str) -> N
     to the movie's name (a movie written by several tasks gets
     ``mv_<id>-<k>.txt`` for its further parts) and the emptied folders,
     which this call made, are removed.  Renames are metadata operations on
-    the file system, one per written file.
+    the file system, one per written file.  A movie id above ``MAX_MOVIE_ID`` fails
+    the write, as no reader would find its file.
     """
-    write_ratings_text(ratings, folder, per_movie=True)
+    readable = F.col("movie_id").between(0, MAX_MOVIE_ID)
+    write_ratings_text(ratings.where(fail_unless(readable, "no file name pattern reads this movie id", F.col("movie_id"))), folder, per_movie=True)
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(folder)
@@ -84,8 +95,8 @@ def write_prepared(spark: SparkSession, ratings: DataFrame, folder: str, fmt: st
     never appended to, so a rerun leaves one copy.  Inputs are only read.
     """
     if fmt == "parquet":
-        cols = ratings.select("movie_id", "user_id", "rating", "rated_on")
-        writer = cols.write.mode("overwrite")
+        rows = by_movie(ratings) if per_movie else ratings
+        writer = rows.select("movie_id", "user_id", "rating", "rated_on").write.mode("overwrite")
         (writer.partitionBy("movie_id") if per_movie else writer).parquet(folder)
         return spark.read.parquet(folder).select("movie_id", "user_id", "rating", "rated_on")
     if fmt == "text":

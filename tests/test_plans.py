@@ -52,10 +52,10 @@ def test_replaced_table_is_read_afresh(spark, tmp_path):
         assert tables.probe_lines(spark, str(tmp_path)).count() == n
 
 
-def test_labelling_aggregates_before_joining(spark, small):
+def test_labelling_aggregates_only_probed_pairs_and_before_joining(spark, small):
     p = jobs.labelled_probe(spark, small)._jdf.queryExecution().optimizedPlan().toString()
-    assert "LeftSemi" not in p
-    assert "min_by(rating" in p
+    # A plan lists the last step first: the join with the probe rows, the aggregate, and the filter by probed pairs below it.
+    assert -1 < p.index("Join Inner") < p.index("min_by(rating") < p.index("Join LeftSemi")
 
 
 def test_small_vector_sides_are_broadcast(spark, small):
