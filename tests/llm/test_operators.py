@@ -119,19 +119,62 @@ def test_pieces_without_dropout_and_lossless_decoding(docs, texts):
     model = tokenizer_path(PIECES)
     plain = {r.doc_id: r.ids for r in merge_dropout.encode(docs, model, dropout=0.0).select("row.doc_id", "ids").collect() if r.doc_id != 5}
     reference = sentencepiece.SentencePieceProcessor(model_file=model)
-    assert all(plain[i] == reference.encode(t) for i, t in enumerate(texts) if t and i != 5 and "▁" not in t and "xxx" not in t)
+    assert all(plain[i] == reference.encode(t) for i, t in enumerate(texts) if t and i != 5 and "▁" not in t)
     one, two = (merge_dropout.decode(merge_dropout.encode(docs, model, seed=s), model).select("row.text", "ids", "decoded").orderBy("text").collect() for s in (1, 2))
     assert all(r.text == r.decoded for r in one + two)
     assert sum(a.ids != b.ids for a, b in zip(one, two)) > 20
 
 
+def test_long_runs_without_spaces_equal_the_library():
+    import sentencepiece
+
+    rng, model = random.Random(8), tokenizer_path(PIECES)
+    reference = sentencepiece.SentencePieceProcessor(model_file=model)
+    runs = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n)) for n in (39, 40, 41, 200, 700, 5000)] + ["日本語中文字" * 300, "a" * 3000]
+    encoded = merge_dropout.Encoder(merge_dropout.load(model), 0, 0.0).encode(runs)
+    assert [np.frombuffer(x, np.int32).tolist() for x in encoded] == [reference.encode(x) for x in runs]
+
+
+def test_words_merged_together_equal_words_merged_alone(texts):
+    pieces = merge_dropout.load(tokenizer_path(PIECES))
+    gaps = merge_dropout.Encoder(pieces, 0, 0.3)._gaps
+    chunks = sorted({c for t in texts if t for c in merge_dropout.CHUNKS.findall(" " + t)})
+    keys = np.random.default_rng(1).integers(0, 2**63, len(chunks)).astype(np.uint64)
+    for chunk, key, ids, count in zip(chunks, keys, *pieces.encode_chunks(chunks, keys, gaps)):
+        skips = np.cumsum(gaps(np.array([key]), np.arange(3 * len(chunk))) + 1) - 1
+        assert pieces.encode_chunk(chunk, skips.tolist()) == (ids, count)
+
+
+def test_classes_grow_link_by_link_like_all_links_at_once(spark):
+    rng = random.Random(9)
+    links = [(rng.randrange(300), rng.randrange(300)) for _ in range(230)] + [(1000 + k, 1001 + k) for k in range(40)]
+    grown = components.Classes()
+    for k in range(0, len(links), 90):
+        labels = grown.add(spark.createDataFrame(links[k : k + 90], "a long, b long"), 1)
+    labels = grown.add(spark.createDataFrame([], "a long, b long"))
+    whole = components.connected_components(spark.createDataFrame(links, "a long, b long"))
+    assert sorted(map(tuple, labels.select("node", "component").collect())) == sorted(map(tuple, whole.select("node", "component").collect()))
+
+
+def test_new_texts_have_finite_scores_after_a_corpus_of_copies(spark):
+    rng = random.Random(10)
+    copied = [words(rng, 40) for _ in range(60)]
+    vocabulary = sorted({w for t in copied for w in t.split()})
+    rows = [(i, t, False) for i, t in enumerate(copied * 4 + copied[:9] + copied[:5] + [words(rng, 5) for _ in range(12)])]
+    rows += [(1000 + i, " ".join(rng.choice(vocabulary) for _ in range(30)), True) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    model = ngram_model.fit(docs.where("not held_out"), new_run_dir(spark, "test-copies"))
+    assert all(d > 0 for taken in model.discounts for d in taken)
+    assert all(math.isfinite(r.score) for r in ngram_model.score(docs, model).collect())
+
+
 def test_every_occurrence_of_a_word_has_its_own_dropout():
     pieces = merge_dropout.load(tokenizer_path(PIECES))
     encoder = merge_dropout.Encoder(pieces, 0, 0.1)
-    ids = np.frombuffer(encoder.encode(" ".join("a" * 20_000)), np.int32)
+    ids = np.frombuffer(encoder.encode([" ".join("a" * 20_000)])[0], np.int32)
     # A word of one merge has two pieces where that merge is skipped.
     assert abs((len(ids) - 20_000) / 20_000 - 0.1) < 0.01
-    ids = np.frombuffer(encoder.encode(" ".join(["together"] * 3000)), np.int32)
+    ids = np.frombuffer(encoder.encode([" ".join(["together"] * 3000)])[0], np.int32)
     begins = np.flatnonzero([pieces.bytes[i].startswith(b" ") for i in ids])
     assert len(begins) == 3000 and len({tuple(x) for x in np.split(ids, begins)}) > 20
 
