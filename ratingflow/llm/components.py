@@ -26,3 +26,37 @@ def connected_components(links: DataFrame, rounds: int | None = None) -> DataFra
             break
         rounds = None if rounds is None else rounds - 1
     return labels
+
+
+class Classes:
+    """Classes that grow as links are found, without keeping every link.
+
+    A link counts by the classes of its ends, once for each pair of classes, so many links
+    inside a group cost no more than one.  ``labels`` has the class of every linked node so far,
+    named by its least member, and ``links`` those between classes that aren't joined yet.
+    """
+
+    def __init__(self):
+        self.labels: DataFrame | None = None
+        self.links: DataFrame | None = None
+
+    def _between(self, links: DataFrame, labels: DataFrame) -> DataFrame:
+        for end in ("a", "b"):
+            named = labels.select(F.col("node").alias(end), F.col("component").alias("class"))
+            links = links.join(named, end, "left").withColumn(end, F.coalesce("class", end)).drop("class")
+        return links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+    def add(self, links: DataFrame, rounds: int | None = None) -> DataFrame:
+        """Take in links and return the labels; after a number of ``rounds``, some linked classes may still be apart."""
+        links = links.select("a", "b")
+        if self.labels is not None:
+            links = self._between(links, self.labels).union(self.links)
+        step = connected_components(links, rounds)
+        if self.labels is None:
+            self.labels = step
+        else:
+            further = step.select(F.col("node").alias("component"), F.col("component").alias("joined"))
+            moved = self.labels.join(further, "component", "left").select("node", F.coalesce("joined", "component").alias("component"))
+            self.labels = moved.union(step.join(self.labels, "node", "left_anti").select("node", "component")).checkpoint()
+        self.links = self._between(links, step).checkpoint()
+        return self.labels

@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.llm.byte_arrays import SpanHashes, TextRun, mix, shingles, text_runs, word_spans
-from ratingflow.llm.components import connected_components
+from ratingflow.llm.components import Classes
 from ratingflow.llm.documents import packed, row_id, unpacked
+from ratingflow.session import shared_dir
 
 
 @dataclass(frozen=True)
@@ -219,13 +220,14 @@ def near_duplicates(docs: DataFrame, rules: NearRules = NearRules()) -> DataFram
     copies edited too much to be near each other don't bring up all their pairs.
     Texts without words are one class.
     """
+    shared_dir(docs.sparkSession)  # a local session may not have a folder for checkpoints yet
     signed = signatures(docs, rules).checkpoint()
     texts = signed.groupBy("content").agg(F.min("uid").alias("text_uid"))
     members = signed.join(texts, "content").where("uid = text_uid").dropDuplicates(["uid"])
     members = members.select("uid", "size", F.col("size").alias("shareable"), F.explode("bands").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = members.join(sizes, "bucket").checkpoint()
-    links = None
+    joined = Classes()
     text = F.struct("uid", "class_uid", "size", "shareable")
     open_members = members.withColumn("class_uid", F.col("uid"))
     for turn in range(rules.leader_rounds + 1):
@@ -244,15 +246,15 @@ def near_duplicates(docs: DataFrame, rules: NearRules = NearRules()) -> DataFram
             pairs = open_members.join(few, "bucket").where(once & could_be_near("other", rules) & differ_little("other", rules))
         pairs = pairs.select(F.least("uid", "other.uid").alias("a"), F.greatest("uid", "other.uid").alias("b"))
         found = verified(pairs.distinct().checkpoint(), docs, rules).checkpoint()
-        links = found if links is None else links.union(found)
         if turn == rules.leader_rounds:
             break
         # Two rounds join the stars around leaders; texts left apart only stay open for longer.
-        classes = connected_components(links, 2)
+        classes = joined.add(found, 2)
         open_members = members.join(classes.withColumnRenamed("node", "uid"), "uid", "left").select(*members.columns, F.coalesce("component", "uid").alias("class_uid"))
         mixed = open_members.groupBy("bucket").agg((F.min("class_uid") != F.max("class_uid")).alias("mixed")).where("mixed").select("bucket")
         open_members = open_members.join(mixed, "bucket").checkpoint()
         if not open_members.limit(1).count():
+            found = found.limit(0)
             break
         if turn == 0:
             # Links still to be found are between these texts, so shingles that one of them has alone are in no link.
@@ -260,7 +262,7 @@ def near_duplicates(docs: DataFrame, rules: NearRules = NearRules()) -> DataFram
             bounded = open_members.join(own_shingles(rows, rules), "uid", "left").withColumn("shareable", F.col("size") - F.coalesce("own", F.lit(0)))
             open_members = bounded.where(F.col("shareable") >= F.col("size") * rules.min_similarity - 1e-6).drop("own").checkpoint()
             members = open_members.drop("class_uid")
-    classes = connected_components(links)
+    classes = joined.add(found)
     by_text = texts.join(classes, texts.text_uid == classes.node, "left").select("content", F.coalesce("component", "text_uid").alias("class_uid"))
     return signed.select("uid", "content").join(by_text, "content").select("uid", "class_uid", "content")
 
