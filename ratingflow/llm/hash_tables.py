@@ -5,6 +5,7 @@ send sorted keys as bytes, one row for each shard; tasks that read one map its
 arrays into memory, so its size isn't bound by theirs.
 """
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -61,19 +62,41 @@ class Table:
         return [x[back] for x in out]
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of tables that are stored by now.
+
+    It does so when the driver collects its garbage, which may otherwise come long after.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """The first bytes of all values, then the second ones and so on, which Spark's own compression does better with."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+
+
+def _from_planes(data: bytes, kind: str) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def rows_by_shard(keys: np.ndarray, values: list[np.ndarray], n_shards: int) -> pa.RecordBatch:
-    """One row for each shard that has keys: the keys and values as bytes."""
+    """One row for each shard that has keys: the differences of the sorted keys, and the values, as bytes."""
     bits = n_shards.bit_length() - 1
     edges = np.searchsorted(keys, np.arange(1, n_shards, dtype=np.uint64) << np.uint64(64 - bits)) if bits else []
     parts = [(k, a, b) for k, (a, b) in enumerate(zip([0, *edges], [*edges, len(keys)])) if a < b]
     arrays = [pa.array([k for k, _, _ in parts], pa.int32())]
-    arrays += [pa.array([x[a:b].tobytes() for _, a, b in parts], pa.binary()) for x in (keys, *values)]
+    arrays.append(pa.array([_planes(np.diff(keys[a:b], prepend=np.uint64(0))) for _, a, b in parts], pa.binary()))
+    arrays += [pa.array([_planes(x[a:b]) for _, a, b in parts], pa.binary()) for x in values]
     return pa.record_batch(arrays, names=["shard", "key", *(f"v{i}" for i in range(len(values)))])
 
 
 def merged(group: pa.Table, kinds: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
-    keys = np.frombuffer(b"".join(group.column("key").to_pylist()), "<u8")
-    return summed(keys, [np.frombuffer(b"".join(group.column(f"v{i}").to_pylist()), t).astype("f8" if t[1] == "f" else "i8") for i, t in enumerate(kinds)])
+    def whole(name: str, kind: str) -> list[np.ndarray]:
+        return [_from_planes(part.as_py(), kind) for part in group.column(name)]
+
+    keys = np.concatenate([np.cumsum(part, dtype=np.uint64) for part in whole("key", "<u8")])
+    return summed(keys, [np.concatenate(whole(f"v{i}", t)).astype("f8" if t[1] == "f" else "i8") for i, t in enumerate(kinds)])
 
 
 def stored_table(spark: SparkSession, path: str, columns: dict[str, str], n_shards: int) -> tuple[list, Table]:

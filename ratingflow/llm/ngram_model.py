@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.llm.byte_arrays import FOLDED_VALUES, SpanHashes, TextRun, mix, text_runs, word_spans
-from ratingflow.llm.hash_tables import GATHERED, Table, merged, rows_by_shard, shard_count, stored_table, summed
+from ratingflow.llm.hash_tables import GATHERED, Table, merged, release_shuffles, rows_by_shard, shard_count, stored_table, summed
 from ratingflow.llm.shared_files import save_array, unique_name
 
 END, BEGIN = np.uint64(0xE2D0FE1585A63EC6), np.uint64(0xBE617A5A96F7A1C3)
@@ -56,12 +56,14 @@ def sequences(words: np.ndarray, place: np.ndarray, order: int) -> list[tuple[np
 def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
     """What is taken from counts of one, two, and three or more, by how many there are of each.
 
-    Where a count of counts is missing, as in tiny corpora, a half is taken.
+    Where a count of counts is missing, as in tiny corpora, a half is taken.  Where most
+    sequences are copies, the formula can give nothing at all; a twentieth is taken then, as
+    words that never followed a context would otherwise be impossible after it.
     """
     if not (n1 and n2 and n3 and n4):
         return 0.5, 0.5, 0.5
     y = n1 / (n1 + 2 * n2)
-    return tuple(min(max(d, 0.0), k) for k, d in ((1, 1 - 2 * y * n2 / n1), (2, 2 - 3 * y * n3 / n2), (3, 3 - 4 * y * n4 / n3)))
+    return tuple(min(max(d, 0.05), k) for k, d in ((1, 1 - 2 * y * n2 / n1), (2, 2 - 3 * y * n3 / n2), (3, 3 - 4 * y * n4 / n3)))
 
 
 @dataclass
@@ -133,6 +135,8 @@ def fit(docs: DataFrame, folder: str, n_shards: int | None = None, order: int =
 
     made = texts.mapInArrow(count_longest, "shard int, key binary, v0 binary").groupBy("shard")
     made.applyInArrow(store_longest, f"shard int, path string, {sizes}").write.parquet(f"{folder}/{order}")
+    del made
+    release_shuffles(docs.sparkSession)
     found, table = stored_table(docs.sparkSession, f"{folder}/{order}", {"count": "<u4"}, n_shards)
     tables, taken = [table], [_discounts_of(found)]
     for length in range(order - 1, 0, -1):
@@ -201,6 +205,8 @@ def _shorter(texts: DataFrame, folder: str, n_shards: int, length: int, longer:
     columns = ", ".join(f"v{i} binary" for i in range(len(kinds)))
     made = texts.mapInArrow(count, f"shard int, key binary, {columns}").groupBy("shard")
     made.applyInArrow(store, "shard int, path string, n bigint, tokens bigint, adjusted bigint, n1 bigint, n2 bigint, n3 bigint, n4 bigint").write.parquet(f"{folder}/manifest")
+    del made
+    release_shuffles(texts.sparkSession)
     return stored_table(texts.sparkSession, f"{folder}/manifest", stored, n_shards)
 
 
