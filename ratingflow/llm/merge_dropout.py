@@ -58,7 +58,7 @@ class Pieces:
                 self.bytes.append(piece.replace(MARK, " ").encode())
         # For merging in arrays: pieces by falling score, and the place of the merged piece in that order for each pair of pieces.
         self.in_order = np.array(sorted(self.ids.values(), key=lambda i: -model.get_score(i)), np.int32)
-        place = np.full(len(self.bytes), NONE)
+        place = np.full(len(self.bytes), NONE, np.int32)
         place[self.in_order] = np.arange(len(self.in_order))
         pairs = {}
         for piece, i in self.ids.items():
@@ -67,7 +67,7 @@ class Pieces:
                 if left is not None and right is not None:
                     pairs[left << 32 | right] = place[i]
         self.pairs = np.array(sorted(pairs), np.int64)
-        self.merged = np.array([pairs[k] for k in self.pairs.tolist()], np.int64)
+        self.merged = np.array([pairs[k] for k in self.pairs.tolist()], np.int32)
         self.characters = np.full(1 << 16, ODD, np.int32)
         for piece, i in self.ids.items():
             if len(piece) == 1 and ord(piece) < 1 << 16:
@@ -78,7 +78,7 @@ class Pieces:
         """The place of the piece that each pair merges to, or NONE."""
         keys = left.astype(np.int64) << 32 | right
         at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
-        return np.where((self.pairs[at] == keys) & (left >= 0) & (right >= 0), self.merged[at], NONE)
+        return np.where((self.pairs[at] == keys) & (left >= 0) & (right >= 0), self.merged[at], np.int32(NONE))
 
     def encode_chunks(self, chunks: list[str], keys: np.ndarray | None = None, gaps: Callable | None = None) -> tuple[list[bytes], np.ndarray]:
         """``encode_chunk`` for many chunks: their ids, and how many candidate merges came up.
@@ -117,7 +117,7 @@ class Pieces:
         """Merge the symbols of every row until no candidate is left: how many came up, and the ids, with -1 behind them."""
         count, done = np.zeros(len(symbols), np.int64), np.full(symbols.shape, -1, np.int32)
         rows, columns = np.arange(len(symbols)), np.arange(symbols.shape[1])
-        end = np.full((len(symbols), 1), NONE)
+        end = np.full((len(symbols), 1), NONE, np.int32)
         best = np.hstack([self._candidates(symbols[:, :-1], symbols[:, 1:]), end])
         skip = np.full(len(symbols), -1) if keys is None else gaps(keys, 0)
         skipped = np.zeros(len(symbols), np.int64)
@@ -143,7 +143,7 @@ class Pieces:
             at, top, own, next_best = at[go], top[go], symbols[go], best[go]
             own[np.arange(len(go)), at] = self.in_order[top]
             own = np.where(columns > at[:, None], np.hstack([own[:, 1:], np.full((len(go), 1), -1, np.int32)]), own)
-            next_best = np.where(columns >= at[:, None], np.hstack([next_best[:, 1:], np.full((len(go), 1), NONE)]), next_best)
+            next_best = np.where(columns >= at[:, None], np.hstack([next_best[:, 1:], np.full((len(go), 1), NONE, np.int32)]), next_best)
             line, last = np.arange(len(go)), len(columns) - 1
             after = np.minimum(at + 1, last)
             next_best[line, at] = np.where(at < last, self._candidates(own[line, at], own[line, after]), NONE)
