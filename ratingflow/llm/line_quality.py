@@ -106,17 +106,19 @@ def frequent_lines(docs: DataFrame, limits: LineLimits = LineLimits(), salts: in
     """The lines over their host's limit as (``host``, ``norm``, ``first``: the row that keeps the line).
 
     Rows are counted first; only a line in more than ``max_documents`` rows can be over the
-    limit.  A document then counts by the least hash among its other lines, which
-    no menu or footer decides and which its near copies mostly share, or by all of
-    its lines where it has no others.  So a document copied many times does not
-    turn its own lines into boilerplate.
+    limit.  A document then counts by all of its other lines together, which no menu
+    or footer is among, or by its whole text where it has no others.  So documents
+    that share a few rarer lines stay apart, and a document copied many times does
+    not turn its own lines into boilerplate.
     """
     norm = F.explode(F.array_distinct("lines")).alias("norm")
     lines = _lines(docs).select("uid", "host", F.xxhash64("lines").alias("whole"), norm).where(F.col("norm") != F.xxhash64(F.lit("")))
     common = lines.groupBy("host", "norm").agg(F.count("*").alias("n"), F.min("uid").alias("first")).where(F.col("n") > limits.max_documents)
     each = _salted(lines, salts).join(_for_each_salt(common.drop("n"), salts), ["host", "norm", "salt"], "left")
+    # Sums of 44 bits can't overflow before a row is repeated a million times.
+    rarer = F.try_sum(F.when(F.col("first").isNull(), F.shiftright("norm", 20)))
     documents = each.groupBy("host", "uid").agg(
-        F.coalesce(F.min(F.when(F.col("first").isNull(), F.col("norm"))), F.min("whole")).alias("document"),
+        F.coalesce(rarer, F.min("whole")).alias("document"),
         F.collect_set(F.when(F.col("first").isNotNull(), F.struct("norm", "first"))).alias("common"),
     )
     hosts = documents.groupBy("host").agg(F.approx_count_distinct("document", 0.02).alias("documents"))
