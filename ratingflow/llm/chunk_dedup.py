@@ -138,14 +138,17 @@ def repeated_spans(text: bytes, edges: np.ndarray, ends: list[dict], rules: Chun
         # A passage kept in the same text must not be reached.
         room = reach * 2 if kept_last is None else max(start - int(edges[kept_last + 1]), 0)
         left = min(_alike(text[max(start - reach, 0) : start][::-1], near[True][::-1]), room)
-        spans.append((start - left, stop + min(_alike(text[stop : stop + reach], near[False]), room - left)))
+        stop += min(_alike(text[stop : stop + reach], near[False]), room - left)
+        # Short phrases from different places don't add up to a passage.
+        if stop - (start - left) >= rules.min_run_bytes:
+            spans.append((start - left, stop))
     out: list[tuple[int, int]] = []
     for start, stop in sorted(spans):
         if out and start <= out[-1][1]:
             out[-1] = (out[-1][0], max(stop, out[-1][1]))
         else:
             out.append((start, stop))
-    return [(whole_character(text, a, 1), whole_character(text, b, -1)) for a, b in out if b - a >= rules.min_run_bytes]
+    return [(whole_character(text, a, 1), whole_character(text, b, -1)) for a, b in out]
 
 
 def cut_repeats(docs: DataFrame, rules: ChunkRules = ChunkRules()) -> DataFrame:
