@@ -1,8 +1,8 @@
 """Document fingerprints by one-permutation MinHash, from DataFrame functions alone.
 
 All shingles of five words are hashed once.  The high bits of a hash choose one
-of 256 bins, and each bin keeps its least hash.  An empty bin borrows the value of a
-filled one that hashes of the bin's number choose, so that similar texts borrow alike.  Four
+of 256 bins, and each bin keeps its least hash.  An empty bin tries all bins in an order
+drawn from its number until it meets a filled one, whose value it borrows, so that similar texts borrow alike.  Four
 low bits of each bin are packed into the fingerprint; likeness takes off the
 matches that so few bits give by chance.
 """
@@ -16,6 +16,8 @@ from ratingflow.session import new_run_dir
 BINS, BITS = 256, 4
 SHINGLE = 5
 SPACES = " \t\n\x0b\x0c\r"
+# For each odd step between tries, in order, the factor that leads from a bin back to the number of its try.
+BACK = ", ".join(f"{pow(step, -1, BINS)}L" for step in range(1, BINS, 2))
 
 
 def held(column: Column) -> Column:
@@ -40,9 +42,12 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     df = df.select(*keep, "_least", held(F.expr(f"transform(_least, x -> shiftright(x, {shift}))")).alias("_filled"))
     low = (1 << BITS) - 1
     value = f"get(_least, cast(array_position(_filled, c) - 1 as int)) & {low}L"
-    # The first filled bin of eight tries, which nearly always has one unless few are filled; then the filled bin with the least hash.
-    tries = f"filter(transform(sequence(1, 8), t -> pmod(xxhash64(b, t), {BINS}L) - {BINS // 2}L), c -> array_contains(_filled, c))"
-    rest = f"array_min(transform(_least, x -> (xxhash64(b, shiftright(x, {shift})) & {~low}L) | (x & {low}L))) & {low}L"
+    # Try t of an empty bin is bin (begin + t * step) mod 256, which visits every bin once as the step is odd.
+    # Mostly one of the first eight is filled; otherwise the filled bins tell which of them is tried first.
+    begin, step = f"(shiftright(xxhash64(b), 8) & {BINS - 1}L)", "(xxhash64(b) & 254L | 1L)"
+    tries = f"filter(transform(sequence({begin}, {begin} + 7 * {step}, {step}), c -> c % {BINS}L - {BINS // 2}L), c -> array_contains(_filled, c))"
+    number = f"((shiftright(x, {shift}) + {BINS // 2}L - {begin}) * get(array({BACK}), cast(shiftright({step}, 1) as int))) & {BINS - 1}L"
+    rest = f"array_min(transform(_least, x -> shiftleft({number}, {BITS}) | (x & {low}L))) & {low}L"
     borrowed = f"coalesce(get(transform(slice({tries}, 1, 1), c -> {value}), 0), {rest})"
     # Each filled bin brings the empty ones up to the next; those before the first come first.
     gap = f"transform(sequence(get(_filled, i) + 1, coalesce(get(_filled, i + 1), {BINS // 2}L) - 1), b -> {borrowed})"
@@ -96,7 +101,7 @@ def compare_with_edited(docs: DataFrame) -> DataFrame:
     once: both joins read the same exchange.
     """
     rows = docs.select(row_id().alias("uid"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = with_fingerprint(rows, "text", "print").repartition("uid")
+    rows = with_fingerprint(rows, "text", "print").repartition("uid").dropDuplicates(["uid"])
     after = next_rows(docs).withColumnRenamed("uid", "of")
     heads = rows.join(after, rows.uid == after.next_uid).select("of", "half", F.col("doc_id").alias("next_id"), F.expr("left(text, half)").alias("head"), F.col("print").alias("next_print"))
     both = rows.join(heads, rows.uid == heads.of)

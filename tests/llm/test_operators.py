@@ -104,6 +104,16 @@ def test_shared_lines_do_not_decide_how_many_documents_hold_them(spark):
     assert all(sum(line in kept[i] for i in range(60)) == 1 for line in footer)
 
 
+def test_documents_that_share_a_rarer_line_count_apart(spark):
+    """Made-up hosts with a footer in 30 documents each, which also share two headings in groups of up to 15."""
+    rng = random.Random(16)
+    rows = []
+    for host in range(20):
+        footer, headings = words(rng, 6), [words(rng, 3) for _ in range(2)]
+        rows += [(100 * host + i, f"{headings[i % 2]}\n{words(rng, 40)}\n{footer}", "en", f"host{host}", 0, "", "") for i in range(30)]
+    assert line_quality.frequent_lines(spark.createDataFrame(rows, SCHEMA)).count() == 20
+
+
 def test_spaces_of_removed_lines_do_not_deplete_a_document(spark):
     rng = random.Random(7)
     menu = " ".join("abcdefghijklmnopqrstuvwxyz" * 3)
@@ -240,6 +250,17 @@ def test_short_passages_go_up_to_their_ends(spark):
         assert sum(x.stop - x.start for r in pair for x in r.removed) >= len(passage) + 2
 
 
+def test_neighbouring_phrases_from_different_places_stay(spark):
+    """Made-up phrases of 80 characters, under the limit of 110 each, put side by side into a third text."""
+    rng = random.Random(12)
+    rows = []
+    for i in range(60):
+        a, b = ("".join(rng.choice("abcdefghij klmnop") for _ in range(80)) for _ in range(2))
+        rows += [(3 * i + k, f"{words(rng, 30)}<{k}{phrase}{k}>{words(rng, 30)}") for k, phrase in enumerate((a, b, a + b))]
+    found = chunk_dedup.cut_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == 180 and all(r.removed == [] for r in found)
+
+
 def test_repeated_strings_against_brute_force(spark, texts):
     rows = [(i, t, None, None, 0, "", "") for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
@@ -277,12 +298,43 @@ def test_bit_planes_restore_ids(n):
 
 def test_fingerprint_likeness(docs):
     rows = fingerprints.compare_with_edited(docs).collect()
-    assert len(rows) >= docs.distinct().count()
+    assert len(rows) == docs.distinct().count()
     by_id = {r.doc_id: r for r in rows}
     assert by_id[0].fingerprint == by_id[30].fingerprint != by_id[1].fingerprint
     assert by_id[31].near_next == 1.0 and by_id[10].near_next < 0.2 and 0.15 < by_id[10].near_edited < 0.55
 
 
+@pytest.mark.parametrize("n", [8, 24, 150])
+def test_fingerprint_likeness_is_unbiased(spark, n):
+    """Pairs of made-up texts whose first half is the same, against their exact Jaccard similarity; short ones fill few bins."""
+    rng = random.Random(n)
+    rows, exact = [], []
+    for _ in range(300):
+        same = words(rng, n // 2 + 4)
+        pair = [f"{same} {words(rng, n // 2)}" for _ in range(2)]
+        a, b = ({tuple(t.split()[i : i + 5]) for i in range(len(t.split()) - 4)} for t in pair)
+        rows.append(pair)
+        exact.append(len(a & b) / len(a | b))
+    df = fingerprints.with_fingerprint(fingerprints.with_fingerprint(spark.createDataFrame(rows, "a string, b string"), "a", "pa"), "b", "pb")
+    found = [r.x for r in df.select(fingerprints.likeness("pa", "pb").alias("x")).collect()]
+    assert abs(np.mean(found) - np.mean(exact)) < 0.03
+
+
+def test_empty_bins_borrow_from_the_first_filled_bin_they_try(spark):
+    """One text of a few shingles, against tries made one after another."""
+    text = words(random.Random(1), 9)
+    hashes = [r[0] for r in spark.createDataFrame([(text.split()[i : i + 5],) for i in range(5)], "w array<string>").selectExpr("xxhash64(xxhash64(w[0]), xxhash64(w[1]), xxhash64(w[2]), xxhash64(w[3]), xxhash64(w[4]))").collect()]
+    filled = {h >> 56: h & 15 for h in sorted(hashes, reverse=True)}
+    drawn = {r.id - 128: r.h for r in spark.range(256).selectExpr("id", "xxhash64(id - 128) h").collect()}
+    expected = ""
+    for b in range(-128, 128):
+        begin, step = drawn[b] >> 8 & 255, drawn[b] & 254 | 1
+        tries = [b] if b in filled else [(begin + t * step) % 256 - 128 for t in range(256)]
+        expected += f"{next(filled[c] for c in tries if c in filled):X}"
+    df = fingerprints.with_fingerprint(spark.createDataFrame([(text,)], "text string"), "text", "print")
+    assert df.select(fingerprints.as_text("print")).first()[0] == expected
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(9)
     syllables = {"aa": ["ka", "lo", "mi"], "bb": ["str", "eng", "ich"], "cc": ["oui", "eau", "que"]}
