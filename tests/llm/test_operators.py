@@ -254,11 +254,11 @@ def test_neighbouring_phrases_from_different_places_stay(spark):
     """Made-up phrases of 80 characters, under the limit of 110 each, put side by side into a third text."""
     rng = random.Random(12)
     rows = []
-    for i in range(60):
+    for i in range(600):
         a, b = ("".join(rng.choice("abcdefghij klmnop") for _ in range(80)) for _ in range(2))
         rows += [(3 * i + k, f"{words(rng, 30)}<{k}{phrase}{k}>{words(rng, 30)}") for k, phrase in enumerate((a, b, a + b))]
     found = chunk_dedup.cut_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert len(found) == 180 and all(r.removed == [] for r in found)
+    assert len(found) == 1800 and all(r.removed == [] for r in found)
 
 
 def test_repeated_strings_against_brute_force(spark, texts):
