@@ -73,3 +73,23 @@ def top_movies(vectors: DataFrame, ratings: DataFrame, n: int = 10) -> DataFrame
         return best
     order = Window.partitionBy("user_id").orderBy(F.desc("prediction"), "movie_id")
     return best.withColumn("position", F.row_number().over(order)).where(F.col("position") <= n)
+
+
+def liked_movies(labelled_probe: DataFrame, min_rating: float = 4.0) -> DataFrame:
+    """The held-out movies that users liked: distinct ``user_id, movie_id``."""
+    return labelled_probe.where(F.col("rating") >= min_rating).select("user_id", "movie_id").distinct()
+
+
+def list_quality(liked: DataFrame, vectors: DataFrame, ratings: DataFrame, n: int = 10) -> DataFrame:
+    """How many of the liked movies one model recommends: ``n_users, recall, ndcg``, means over all users with a liked movie.
+
+    Only those users get recommendations.  ``ndcg`` counts a movie the more, the
+    higher it stands in the list, and is 1 if liked movies fill the first places.
+    """
+    gain = 1 / F.log2(F.col("position") + 1)
+    best = F.aggregate(F.sequence(F.lit(1), F.least(F.lit(n), F.col("n_liked").cast("int"))), F.lit(0.0), lambda total, k: total + 1 / F.log2(k + 1))
+    users = liked.groupBy("user_id").agg(F.count("*").alias("n_liked"))
+    wanted = vectors.where("kind = 'movie'").unionByName(vectors.where("kind = 'user'").join(users.select(F.col("user_id").alias("id")), "id", "left_semi"))
+    found = top_movies(wanted, ratings, n).join(liked, ["user_id", "movie_id"]).groupBy("user_id").agg(F.count("*").alias("hits"), F.sum(gain).alias("gain"))
+    each = users.join(found, "user_id", "left").select(F.coalesce(F.col("hits") / F.col("n_liked"), F.lit(0.0)).alias("recall"), F.coalesce(F.col("gain") / best, F.lit(0.0)).alias("ndcg"))
+    return each.agg(F.count("*").alias("n_users"), F.avg("recall").alias("recall"), F.avg("ndcg").alias("ndcg"))

@@ -9,10 +9,12 @@ DataFrame.  Jobs that write keep their files in a fresh folder under the
 session's shared checkpoint folder.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingflow.operators import blocks, holdout, new_users, quality, ratings, recommend, scoring, similarity
+from ratingflow.operators import blending, blocks, bursts, holdout, new_users, offsets, quality, ratings, recommend, scoring, similarity
 from ratingflow.plans import prepare, qualifying, selection, training
 from ratingflow.session import model_store, new_run_dir
 from ratingflow.sources import models, tables, text_files
@@ -382,6 +384,53 @@ def movie_similarity(spark: SparkSession, folder: str) -> DataFrame:
     return similarity.movie_similarity(ratings.dedupe_ratings(movie_ratings(spark, folder)))
 
 
+def offset_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out ratings predicted from movie and user offsets alone; the offsets are written beside them."""
+    run = new_run_dir(spark, "offset_baseline")
+    t, p = _prepared_training(spark, folder, run)
+    movies, users = offsets.fit_offsets(spark, t, f"{run}/offsets")
+    return offsets.predict_from_offsets(p.select("movie_id", "user_id", "line_no", "rating"), _mean_rating(t), movies, users)
+
+
+def predict_from_similar_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out ratings predicted from the user's ratings of similar movies."""
+    run = new_run_dir(spark, "similar_movies")
+    t, p = _prepared_training(spark, folder, run)
+    once = prepare.write_table(spark, ratings.dedupe_ratings(t), f"{run}/rated_once")
+    similar = similarity.movie_similarity(once)
+    return similarity.predict_from_similar_movies(p.select("movie_id", "user_id", "line_no", "rating"), once, similar)
+
+
+def blend_stored_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Withheld ratings predicted by all stored models together; weights and predictions are written."""
+    run = new_run_dir(spark, "blend")
+    t, p = _prepared_training(spark, folder, run)
+    vectors, mean = stored_vectors(spark, folder), _mean_rating(t)
+    paths = sorted(r.model_path for r in vectors.select("model_path").distinct().collect())
+    known = prepare.write_table(spark, blending.with_model_offsets(p.select("movie_id", "user_id", "rating"), vectors, paths, mean), f"{run}/known")
+    weights = blending.fit_weights(known, len(paths), mean)
+    spark.createDataFrame(list(zip(paths, map(float, weights))), "model_path string, weight double").write.parquet(f"{run}/weights")
+    asked = qualifying_pairs(spark, folder).select("movie_id", "user_id", "rated_on", "line_no")
+    return prepare.write_table(spark, blending.blended(blending.with_model_offsets(asked, vectors, paths, mean), weights, mean), f"{run}/predictions")
+
+
+def evaluate_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored model as a recommender, measured by held-out movies that users liked."""
+    run = new_run_dir(spark, "evaluate_recommendations")
+    t, p = _prepared_training(spark, folder, run)
+    liked = prepare.write_table(spark, recommend.liked_movies(p), f"{run}/liked")
+    vectors = stored_vectors(spark, folder)
+    paths = sorted(r.model_path for r in vectors.select("model_path").distinct().collect())
+    each = [recommend.list_quality(liked, models.model_vectors(vectors, m), t).select(F.lit(m).alias("model_path"), "*") for m in paths]
+    none = spark.createDataFrame([], "model_path string, n_users long, recall double, ndcg double")
+    return reduce(DataFrame.unionByName, each, none)
+
+
+def rating_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each movie's past week of ratings beside the four weeks before."""
+    return bursts.rating_bursts(movie_ratings(spark, folder))
+
+
 def qualifying_cold_start_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return qualifying.qualifying_cold_start_pairs(qualifying_pairs(spark, folder), default_model_vectors(spark, folder))
 
@@ -396,6 +445,10 @@ def _prepared_training(spark: SparkSession, folder: str, run: str) -> tuple[Data
     return t, prepare.write_table(spark, p, f"{run}/labelled_probe")
 
 
+def _mean_rating(training: DataFrame) -> float | None:
+    return training.agg(F.avg("rating")).first()[0]
+
+
 def evaluate_rank4(spark: SparkSession, folder: str) -> DataFrame:
     """Train one rank-4 model on T and score P: ``rank, n_scored, rmse, accuracy_pct``."""
     run = new_run_dir(spark, "evaluate_rank4")
