@@ -78,7 +78,10 @@ def posteriors(docs: DataFrame, model: LogisticRegressionModel | None, rules: Mi
 
 
 def fitted_rates(soft: DataFrame, rules: MixRules = MixRules()) -> DataFrame:
-    """``soft`` with a ``rate`` of at least zero for every document.
+    """``soft`` with a ``rate`` of at least zero for every document, and the same ``gaps`` in every row.
+
+    ``gaps`` are what the fit leaves open: for each domain its expected tokens less their
+    target, as a share of the domain's tokens.  Targets that no rates can meet keep a gap.
 
     Projected gradient descent on the squared gaps between the expected tokens
     of a domain and its target, each relative to the domain's tokens.  The gradient of a
@@ -96,17 +99,21 @@ def fitted_rates(soft: DataFrame, rules: MixRules = MixRules()) -> DataFrame:
     full = DOMAINS.index(rules.full_domain)
     size = whole[full] * (1 + rules.margin) / rules.shares[rules.full_domain]
     now = whole
+
+    def open_gaps() -> list[float]:
+        return [(a - size * rules.shares[d]) / b if b else 0.0 for a, b, d in zip(now, whole, DOMAINS)]
+
     for _ in range(rules.steps):
-        gaps = [(a - size * rules.shares[d]) / b if b else 0.0 for a, b, d in zip(now, whole, DOMAINS)]
+        gaps = open_gaps()
         if max(map(abs, gaps)) < 1e-3:
             break
         rate = F.greatest(F.lit(0.0), rate - sum((w * g for w, g in zip(weights, gaps)), F.lit(0.0)))
         now = totals(rate)
-    return soft.withColumn("rate", rate)
+    return soft.withColumn("rate", rate).withColumn("gaps", F.array(*map(F.lit, open_gaps())))
 
 
 def mixed_rates(docs: DataFrame, labels: DataFrame, rules: MixRules = MixRules()) -> DataFrame:
-    """``uid``, ``doc_id``, ``tokens``, ``p`` and ``rate`` of every row; a null or blank text has no tokens."""
+    """``uid``, ``doc_id``, ``tokens``, ``p``, ``rate`` and ``gaps`` of every row; a null or blank text has no tokens."""
     spark = docs.sparkSession
     path = new_run_dir(spark, "mixing")
     posteriors(docs, fit_domains(docs, labels, rules), rules).write.parquet(path)

@@ -54,9 +54,9 @@ def varied_pieces(spark: SparkSession, folder: str, tokenizers: str | None = Non
 
 
 def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """Predicted domain probabilities of every document and its rate in a mix of the target shares."""
+    """Predicted domain probabilities of every document, its rate in a mix of the target shares, and how far each domain stays from its target."""
     df = mixing.mixed_rates(read_documents(spark, folder), read_labels(spark, folder))
-    return df.select("doc_id", "tokens", *[F.get("p", F.lit(k)).alias(f"p_{d}") for k, d in enumerate(mixing.DOMAINS)], "rate")
+    return df.select("doc_id", "tokens", *[F.get("p", F.lit(k)).alias(f"p_{d}") for k, d in enumerate(mixing.DOMAINS)], "rate", *[F.get("gaps", F.lit(k)).alias(f"gap_{d}") for k, d in enumerate(mixing.DOMAINS)])
 
 
 def token_files(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

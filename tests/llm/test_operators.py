@@ -386,6 +386,10 @@ def test_rates_meet_targets(spark):
     rates = mixing.mixed_rates(docs, labels).collect()
     good, poor = (sum(r.rate * r.tokens * r.p[k] for r in rates) for k in (0, 1))
     assert abs(good / (good + poor) - 0.97) < 0.02 and min(r.rate for r in rates) >= 0
+    whole = [sum(r.tokens * r.p[k] for r in rates) for k in range(3)]
+    size = whole[0] * 1.05 / 0.97
+    exact = [(sum(r.rate * r.tokens * r.p[k] for r in rates) - size * share) / whole[k] for k, share in enumerate((0.97, 0.03, 0.0))]
+    assert all(r.gaps == pytest.approx(exact, abs=1e-9) for r in rates)
 
 
 def test_empty_tables(spark, empty):
