@@ -130,3 +130,11 @@ def test_quality_report_counts_and_fails_like_ingest(lines):
     assert (row.n_null_dates, row.n_extra_fields, row.n_cr, row.n_repeat_lines) == (1, 1, 1, 1)
     with pytest.raises(FAILS):
         quality.rating_line_quality_report(lines({"mv_0000001.txt": ["1:", "10,x,2005-01-01"]})).count()
+
+
+def test_a_computed_line_is_made_once(spark):
+    rows = spark.createDataFrame([(1, 7, 4.0, datetime.date(2005, 1, 2), 0)], "movie_id int, user_id int, rating double, rated_on date, line_no long")
+    parsed = ratings.parse_ratings(rows.select(ratings.render_rating_line().alias("line"), "line_no"))
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("date_format(") == 1
+    assert parsed.first() == rows.first()
