@@ -18,3 +18,10 @@ def reads_raw_ratings(df) -> bool:
 
 def test_time_split_check_reads_written_ratings(spark, folder):
     assert not reads_raw_ratings(jobs.probe_time_split_check(spark, folder))
+
+
+def test_holdout_filter_labels_the_probe_from_stored_ratings(spark, folder, monkeypatch):
+    monkeypatch.setattr(prepare, "filter_holdout_files", lambda spark, labelled_probe, *_: labelled_probe)
+    probe = jobs.filter_holdout_files(spark, folder)
+    assert not reads_raw_ratings(probe)
+    assert sorted(probe.collect()) == sorted(jobs.labelled_probe(spark, folder).collect())
