@@ -25,3 +25,8 @@ def test_holdout_filter_labels_the_probe_from_stored_ratings(spark, folder, monk
     probe = jobs.filter_holdout_files(spark, folder)
     assert not reads_raw_ratings(probe)
     assert sorted(probe.collect()) == sorted(jobs.labelled_probe(spark, folder).collect())
+
+
+def test_bursts_split_each_line_once(lines):
+    plan = bursts.rating_bursts(ratings.ingest_movie_files(lines(MOVIE_FILES)))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
