@@ -30,3 +30,11 @@ def test_holdout_filter_labels_the_probe_from_stored_ratings(spark, folder, monk
 def test_bursts_split_each_line_once(lines):
     plan = bursts.rating_bursts(ratings.ingest_movie_files(lines(MOVIE_FILES)))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("split(") == 1
+
+
+def test_only_ratings_of_probed_pairs_are_made_distinct(spark):
+    q = spark.createDataFrame([(1, 1, 1), (1, 1, 2), (1, 2, 3)], "movie_id int, user_id int, line_no long")
+    r = spark.createDataFrame([(1, 1), (1, 1), (1, 3)], "movie_id int, user_id int")
+    left = holdout.unlabelled_probe_pairs(q, r)
+    assert [tuple(row) for row in left.collect()] == [(1, 2, 3)]
+    assert "LeftSemi" in left._jdf.queryExecution().optimizedPlan().toString()
