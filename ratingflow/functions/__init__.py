@@ -13,8 +13,10 @@ from ratingflow.functions.text import (
     header_id,
     is_ascii_int,
     is_blank,
+    is_digit,
     is_movie_file,
     is_number,
+    is_plain_int,
     movie_id_from_file_name,
     movie_id_of_movie_file,
     number,
@@ -32,8 +34,10 @@ __all__ = [
     "header_id",
     "is_ascii_int",
     "is_blank",
+    "is_digit",
     "is_movie_file",
     "is_number",
+    "is_plain_int",
     "movie_id_from_file_name",
     "movie_id_of_movie_file",
     "number",
