@@ -1,6 +1,8 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from ratingflow.operators import factors
 from ratingflow.plans import training
 
 # Movie 1 is rated by every user, and one of its ratings is repeated.
@@ -31,3 +33,19 @@ def test_training_fails_on_a_missing_rating(spark):
     rows = spark.createDataFrame([(1, 1, 3.0), (1, 2, None)], "movie_id int, user_id int, rating double")
     with pytest.raises(Exception, match="lacks a movie, user or rating"):
         training.train_als(rows)
+
+
+def test_ratings_are_packed_for_many_users_at_once(spark):
+    rows = factors.UserRatings(spark.createDataFrame(ROWS, "movie_id int, user_id int, rating double")).rows
+    assert rows.count() < 39
+    assert sum(counts.sum() for _, counts, _, _ in factors.runs(rows.toArrow().to_batches())) == len(ROWS)
+
+
+def test_a_user_stays_whole_across_batches(monkeypatch):
+    monkeypatch.setattr(factors, "RUN_RATINGS", 4)
+    users, movies = [1, 1, 2, 2, 2, 2, 2, 2, 3, 4], list(range(10))
+    table = pa.table({"user_id": pa.array(users, pa.int32()), "movie": pa.array(movies, pa.int32()), "rating": [float(m) for m in movies]})
+    found = list(factors.runs(factors._packed(table.to_batches(max_chunksize=3))))
+    assert [u for run in found for u in run[0]] == [1, 2, 3, 4]
+    assert [n for run in found for n in run[1]] == [2, 6, 1, 1]
+    assert [m for run in found for m in run[2]] == movies
