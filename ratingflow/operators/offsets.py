@@ -6,9 +6,14 @@ searched, by conjugate gradients.  A step passes once over the ratings, and its
 so a lost executor repeats one step at most.
 """
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratingflow.operators.factors import UserRatings, runs
 from ratingflow.operators.joins import is_small, keyed_join
 
 PENALTY = 10.0
@@ -20,6 +25,29 @@ def _user_offsets(rows: DataFrame, movies: DataFrame, small: bool, penalty: floa
     return keyed_join(rows, movies, "movie_id", small=small).groupBy("user_id").agg((left / (F.count("*") + penalty)).alias("user_offset"))
 
 
+def _gradient_by_user(ratings: UserRatings, movies: DataFrame, mean: float | None, penalty: float) -> DataFrame:
+    """What is left of each movie's targets after the best user offsets for ``movies``: ``movie_id, n, pull``.
+
+    The ratings of a user lie together, so only sums per movie and task are shuffled.  Targets are
+    ratings less ``mean``, or 0 without one.
+    """
+    ids, known = np.array(ratings.movie_ids, np.int32), {r.movie_id: r.movie_offset for r in movies.select("movie_id", "movie_offset").collect()}
+    offsets = np.array([known[m] for m in ratings.movie_ids])
+
+    def sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, pull = np.zeros(len(ids), np.int64), np.zeros(len(ids))
+        for _, counts, rated, values in runs(batches):
+            user = np.repeat(np.arange(len(counts)), counts)
+            targets = np.zeros(len(values)) if mean is None else values - mean
+            user_offsets = np.bincount(user, targets - offsets[rated]) / (counts + penalty)
+            n += np.bincount(rated, minlength=len(ids))
+            pull += np.bincount(rated, targets - user_offsets[user], len(ids))
+        yield pa.record_batch([pa.array(ids), pa.array(n), pa.array(pull)], names=["movie_id", "n", "pull"])
+
+    found = ratings.rows.mapInArrow(sums, "movie_id int, n long, pull double")
+    return found.groupBy("movie_id").agg(F.sum("n").alias("n"), F.sum("pull").alias("pull"))
+
+
 def fit_offsets(spark: SparkSession, training: DataFrame, path: str, penalty: float = PENALTY, precision: float = 1e-4) -> tuple[DataFrame, DataFrame]:
     """Offsets of all movies (``movie_id, movie_offset``) and users (``user_id, user_offset``) in ``training``, written under ``path``.
 
@@ -31,10 +59,14 @@ def fit_offsets(spark: SparkSession, training: DataFrame, path: str, penalty: fl
     rows = training.select("movie_id", "user_id", (F.col("rating") - training.agg(F.avg("rating")).scalar()).alias("target"))
     no_target = rows.withColumn("target", F.lit(0.0))
     small = is_small(rows.select("movie_id").distinct())
-    small_users = is_small(rows.select("user_id").distinct())
+    small_users = not small and is_small(rows.select("user_id").distinct())
+    by_user = UserRatings(training.where("movie_id is not null and user_id is not null and rating is not null"))
+    mean = training.agg(F.avg("rating")).first()[0]
 
     def gradient(rows: DataFrame, movies: DataFrame) -> DataFrame:
         """What is left of each movie's targets: ``movie_id, n, pull``; the movie's own offset is still to be taken off, ``n + penalty`` times."""
+        if small:
+            return _gradient_by_user(by_user, movies, None if rows is no_target else mean, penalty)
         users = _user_offsets(rows, movies, small, penalty)
         # Nobody rates so many movies that one user's rows would need splitting.
         each = rows.join(F.broadcast(users) if small_users else users, "user_id")

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from ratingflow.operators import blending, bursts, joins, offsets
+from ratingflow.operators.factors import UserRatings
 from ratingflow.session import new_run_dir
 
 RATINGS = "movie_id int, user_id int, rating double"
@@ -85,3 +86,11 @@ def test_weeks_of_calendar_days(spark):
         (start + datetime.timedelta(7), 2, 2, 4.0, 3.0, 3.0),
         (start + datetime.timedelta(34), 1, 4, 1.0, 3.0, 3.0),
     ]
+
+
+def test_one_step_of_offsets_by_user(spark):
+    ratings = UserRatings(spark.createDataFrame([(1, 1, 5.0), (2, 1, 3.0), (2, 2, 4.0), (2, 2, 4.0)], RATINGS))
+    movies = spark.createDataFrame([(1, 1.0), (2, 0.0)], "movie_id int, movie_offset double")
+    # The users' best offsets are (5 - 3 - 1 + 3 - 3) / (2 + 2) and (1 + 1) / (2 + 2).
+    found = {r.movie_id: (r.n, r.pull) for r in offsets._gradient_by_user(ratings, movies, 3.0, 2.0).collect()}
+    assert found == {1: (1, 1.75), 2: (3, 0.75)}
