@@ -1,6 +1,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ratingflow.operators import factors
 from ratingflow.plans import training
@@ -49,3 +50,10 @@ def test_a_user_stays_whole_across_batches(monkeypatch):
     assert [u for run in found for u in run[0]] == [1, 2, 3, 4]
     assert [n for run in found for n in run[1]] == [2, 6, 1, 1]
     assert [m for run in found for m in run[2]] == movies
+
+
+def test_users_begin_with_directions_from_their_hashes(spark):
+    users = [1, 7, 2_000_000_000]
+    hashes = spark.createDataFrame([(u,) for u in users], "u int").select(*[F.xxhash64("u", F.lit(k), F.lit(42)) for k in range(3)]).collect()
+    start = np.array([list(r) for r in hashes]) / 2.0**63
+    assert factors._random_directions(np.array(users, np.int32), 3, 42) == pytest.approx(start / np.linalg.norm(start, axis=1, keepdims=True))
