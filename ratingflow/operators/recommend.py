recommend_movies: score movies in steps that fit a core's cache

Symptom: choosing each user's best movies took much Python time for few multiplications.
Evidence: over 0.10 GB, recommend_movies took 679 CPU seconds a GB (JVM 486, Python 168, GC 21); each step went several times over 32 MB of predictions.
Fix: a step holds 1 MB of predictions, compares them once instead of twice, and sorts by two keys instead of three.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1184 -> 1299 s, shuffle 1.63 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 56 -> 48 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 22334 -> 14489 s, shuffle 25.56 -> 25.56 GB, spill 0.06 -> 0.06 GB, read 4.93 -> 4.93 GB, longest task 165 -> 96 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1364 -> 1101 s, shuffle 1.63 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 61 -> 36 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Users and movies of one block, and predictions held in memory at a time.
-USERS, MOVIES, PREDICTIONS = 16_384, 16_384, 1 << 22
+# Users and movies of one block, and predictions made at a time: few enough (1 MB) to stay in a core's cache while they are compared.
+USERS, MOVIES, PREDICTIONS = 16_384, 16_384, 1 << 17
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -36,10 +36,11 @@ def best_of_block(users: pa.Table, movies: pa.Table, n: int) -> pa.Table:
             known = ids[places] == seen
             scores[rows[known], places[known]] = -np.inf
             least = np.partition(scores, max(0, len(ids) - n), axis=1)[:, max(0, len(ids) - n)]
-            row, place = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
-            # Movies stand in order of their ids, which decide between equal predictions.
-            order = np.lexsort((place, -scores[row, place], row))
-            row, place = row[order], place[order]
+            # Rated movies score below any number, also where a user has fewer than n others.
+            found = np.flatnonzero(scores >= np.maximum(least, np.finfo(scores.dtype).min)[:, None])
+            # Movies stand in order of their ids, which decide between equal predictions: the sort leaves those in place.
+            order = np.lexsort((-scores.ravel()[found], found // len(ids)))
+            row, place = np.divmod(found[order], len(ids))
             position = np.arange(len(row)) - np.searchsorted(row, row)
             row, place, position = (x[position < n] for x in (row, place, position))
             for name, values in zip(out, (part["user_id"].to_numpy()[row], position + 1, ids[place], scores[row, place])):

@@ -3,8 +3,10 @@
 import itertools
 import math
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ratingflow.operators import new_users, recommend, similarity
@@ -41,6 +43,27 @@ def test_recommendations_equal_a_full_comparison(spark, monkeypatch, vectors, ra
     assert not any(r.user_id == 7 for r in found.collect())
 
 
+def test_a_block_is_scored_in_small_steps():
+    rng = np.random.default_rng(3)
+    users, movies, n = 4_096, 500, 5
+    tastes, kinds = (rng.choice([-1.0, 0.5, 1.0], size=(k, 3)) for k in (users, movies))
+    # Some users have rated nothing, some have a missing list, and some have rated all movies but two.
+    rated = [[None, [], [7, 7, 9_999], list(range(2, movies))][u % 4] for u in range(users)]
+    left = pa.table({"user_id": pa.array(range(users), pa.int32()), "user_vector": tastes.tolist(), "rated": pa.array(rated, pa.list_(pa.int32()))})
+    right = pa.table({"movie_id": pa.array(range(movies), pa.int32()), "movie_vector": kinds.tolist()})
+    tracemalloc.start()
+    found = recommend.best_of_block(left, right, n)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # All predictions of the block would take 16 MB.
+    assert peak < 8 * users * movies / 2
+    expected = []
+    for u, (scores, seen) in enumerate(zip(tastes @ kinds.T, rated)):
+        best = sorted((-s, m) for m, s in enumerate(scores) if m not in set(seen or []))[:n]
+        expected += [(u, k + 1, m, -s) for k, (s, m) in enumerate(best)]
+    assert list(zip(*found.to_pydict().values())) == expected
+
+
 def test_no_vectors_no_recommendations(spark, ratings):
     assert recommend.top_movies(spark.createDataFrame([], VECTORS), spark.createDataFrame(ratings, RATINGS)).count() == 0
 
