@@ -34,9 +34,12 @@ def test_hand_written_split(spark, lines, tmp_path):
     assert rows(text_files.scan_probe(spark, str(tmp_path / "probe"))) == labelled
 
 
-def test_ratings_are_split_in_one_write(spark, small, tmp_path):
+@pytest.mark.parametrize("ordered", [True, False])
+def test_ratings_are_split_in_one_write(spark, small, tmp_path, ordered):
     r, q = jobs.movie_ratings(spark, small), jobs.probe_pairs(spark, small)
-    everything, training, labelled = prepare.split_ratings(spark, r, q, str(tmp_path / "split"))
+    everything, training, labelled = prepare.split_ratings(spark, r, q, str(tmp_path / "split"), ordered)
+    # Spark sorts all rows of a task to write a folder for each value.
+    assert any(name.startswith("held_out=") for name in os.listdir(tmp_path / "split")) == ordered
     assert rows(everything) == rows(r) and rows(training) == rows(holdout.remove_holdout(r, labelled))
     assert rows(labelled) == rows(holdout.label_probe(q, r))
 
